@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.cleaning import clean_pins
+from feedlake.functions.time import utc_date
 from feedlake.operators.latest import latest_per_key
 from feedlake.operators.records import accepted_records, rejected_records
 from feedlake.plans.serving import category_followers
@@ -118,7 +119,10 @@ def land_archive(spark: SparkSession, root: str) -> str:
 
 def refresh_keyed(existing: DataFrame, landed: str, table_root: str, run_date: datetime.date | None,
                   quarantine: str | None = None) -> DataFrame:
-    """Reload one arrival date (all dates when None) of a landed archive into the keyed table."""
+    """Reload one arrival date (all dates when None) of a landed archive into the keyed table.
+
+    Only that date's partition of the landed archive is read.
+    """
     spark = existing.sparkSession
     objects = read_landed(spark, landed, None if run_date is None else [run_date])
     return load_archive_into_keyed(existing, objects, table_root, quarantine)
@@ -132,16 +136,32 @@ def daily_refresh_keyed(spark: SparkSession, root: str, run_date: datetime.date
     return refresh_keyed(read_table(spark, root, "pin_serving"), landed, f"{base}/keyed", day, f"{base}/quarantine")
 
 
+def stage_candidates(objects: DataFrame, path: str, quarantine: str) -> None:
+    """Judge and clean archive objects once and store the keyed candidates by arrival date, so a
+    backfill over many dates parses every object a single time."""
+    candidates = keyed_candidates(archive_accepted(objects, quarantine))
+    dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
+    dated.repartition("arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(path)
+
+
 def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,
                        end: datetime.date | None = None) -> DataFrame:
-    """Backfill one arrival date at a time, in date order, each refresh starting from the last."""
+    """Backfill one arrival date at a time, in date order, each refresh starting from the last.
+
+    Every step is the daily refresh of one date: that date's candidates are merged into the newest
+    snapshot and written as the next one, so a failed step is simply run again.
+    """
     landed = land_archive(spark, root)
     base = work_dir(spark, "refresh-range")
     dates = landed_dates(spark, landed)
     dates = [d for d in dates if (start is None or d >= start) and (end is None or d <= end)]
+    staged = f"{base}/candidates"
+    stage_candidates(read_landed(spark, landed, dates), staged, f"{base}/quarantine")
     table = read_table(spark, root, "pin_serving")
     for day in dates:
-        table = refresh_keyed(table, landed, f"{base}/keyed", day, f"{base}/quarantine/{day.isoformat()}")
+        todays = spark.read.parquet(staged).where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
+        version = keyed_upsert(stored_rows(table), todays, f"{base}/keyed", KEYED_RANK)
+        table = read_snapshot(spark, f"{base}/keyed", version)
     return table
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.profile import null_profile
+from feedlake.schema import KEYED_FIELDS
 from feedlake.operators.tags import split_tags
 from feedlake.sources.keyed import keyed_table_scan
 from feedlake.sources.tables import read_table
@@ -75,7 +76,8 @@ def serving_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def keyed_table_read(spark: SparkSession, root: str, category: str | None = None) -> DataFrame:
     """Read the serving table as an ad-hoc engine would, optionally filtered on category."""
-    return keyed_table_scan(spark, path=f"{root.rstrip('/')}/pin_serving.parquet", category=category)
+    table = keyed_table_scan(spark, path=f"{root.rstrip('/')}/pin_serving.parquet", category=category)
+    return table.select(*KEYED_FIELDS)
 
 
 def adhoc_sql(spark: SparkSession, root: str, sql: str | None = None, name: str = "pin_serving") -> DataFrame:
@@ -83,3 +85,16 @@ def adhoc_sql(spark: SparkSession, root: str, sql: str | None = None, name: str
     serving(spark, root).createOrReplaceTempView(name)
     text = sql or f"SELECT category, count(*) AS pins FROM {name} GROUP BY category"
     return spark.sql(text)
+
+
+def keyed_table_create(spark: SparkSession, root: str, name: str = "pin_serving_keyed",
+                       drop_first: bool = False) -> DataFrame:
+    """Create the typed keyed table ``name`` unless it exists, and return its rows.
+
+    The stored serving table is first registered under ``name`` (when no table of that name
+    exists), so creating it again must leave every stored row unchanged.
+    """
+    from feedlake.sources.keyed import keyed_table_create as create
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=f"{root.rstrip('/')}/pin_serving.parquet", source="parquet")
+    return create(spark, name, drop_first=drop_first).select(*KEYED_FIELDS)
