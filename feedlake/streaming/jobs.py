@@ -163,9 +163,10 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # CSV export: header row, RFC 4180 quoting, ISO timestamps with microseconds, NULL as \N so that it
-# stays distinct from the empty string.
+# stays distinct from the empty string, and white space at either end of a value kept.
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8",
 }
 
