@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.cleaning import clean_pins
 from feedlake.functions.time import utc_date
 from feedlake.operators.latest import latest_per_key
-from feedlake.operators.records import accepted_records, rejected_records
+from feedlake.operators.records import accepted_records
 from feedlake.plans.serving import category_followers
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, PIN_FIELDS
 from feedlake.session import work_dir
@@ -36,11 +36,28 @@ def archive_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_accepted(objects: DataFrame, quarantine: str | None = None, clean: bool = True) -> DataFrame:
     """Accepted archive records (object_key, arrival_ts, last_modified, pos + pin fields),
-    cleaned when ``clean``; rejects go to ``quarantine`` when given."""
+    cleaned when ``clean``.
+
+    With ``quarantine``, every object is parsed and judged once: the judged records are written
+    under ``<quarantine>/judged`` partitioned by ``outcome``, the rejects are read back from their
+    partition into ``<quarantine>/rejects``, and the accepted records are read from theirs. The
+    written table also cuts the lineage, so a lost executor never re-parses the archive.
+    """
     judged = judge_objects(objects)
     if quarantine:
-        write_quarantine(rejected_records(judged, ["object_key", "body"]), quarantine)
-    accepted = accepted_records(judged, OBJECT_KEEP)
+        staged = f"{quarantine}/judged"
+        outcome = judged.select(
+            *OBJECT_KEEP, "pos", *PIN_FIELDS, "errors",
+            F.when(F.col("accepted"), F.lit(None).cast("string")).otherwise(F.col("body")).alias("body"),
+            F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
+        )
+        outcome.write.mode("overwrite").partitionBy("outcome").parquet(staged)
+        done = objects.sparkSession.read.parquet(staged)
+        write_quarantine(done.where(F.col("outcome") == "rejected").select("object_key", "pos", "body", "errors"),
+                         f"{quarantine}/rejects")
+        accepted = done.where(F.col("outcome") == "accepted").select(*OBJECT_KEEP, "pos", *PIN_FIELDS)
+    else:
+        accepted = accepted_records(judged, OBJECT_KEEP)
     return clean_pins(accepted, keep=OBJECT_KEEP + ["pos", "index"]) if clean else accepted
 
 
