@@ -6,7 +6,8 @@ that file. Sinks, ledgers and checkpoints go to a fresh folder under the shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.schema import CLEAN_PIN
+from feedlake import fs
+from feedlake.schema import CLEAN_PIN, PIN_FIELDS, RAW_PIN
 from feedlake.session import work_dir
 from feedlake.sinks.keyed import read_snapshot
 from feedlake.sinks.relational import ParquetLogTable
@@ -62,6 +63,17 @@ def message_archive(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, f"{base}/archive")
 
 
+def message_records(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the topic as a stream into pin records, one row per record, fields as parsed."""
+    base = work_dir(spark, "message-records")
+    load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), records=f"{base}/records")
+    run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
+    columns = ["partition", "offset", "pos", "arrival_ts", *PIN_FIELDS]
+    if not fs.exists(spark, f"{base}/records"):
+        return spark.createDataFrame([], T.StructType(RELATIONAL_SCHEMA.fields[:4] + RAW_PIN.fields))
+    return spark.read.parquet(f"{base}/records").select(*columns)
+
+
 def stream_to_keyed(spark: SparkSession, root: str) -> DataFrame:
     """Upsert accepted, cleaned topic pins into the keyed table, one snapshot per micro-batch."""
     base = work_dir(spark, "stream-keyed")

@@ -6,7 +6,7 @@ sink is replaced per batch id, so a micro-batch that was planned but never commi
 the same result, and the checkpoint makes a restart resume from the last committed position.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from feedlake import fs
 from feedlake.functions.time import utc_date, utc_format
 from feedlake.operators.latest import latest_per_key
 from feedlake.plans.topic import clean_accepted, judge_messages
-from feedlake.schema import KEYED_FIELDS, MESSAGE_KEY, RELATIONAL_FIELDS
+from feedlake.operators.records import raw_records
+from feedlake.schema import KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS, RELATIONAL_FIELDS
 from feedlake.session import session_tz
 from feedlake.sinks.keyed import read_snapshot, snapshot_versions, write_snapshot
 from feedlake.sinks.quarantine import write_quarantine
@@ -95,7 +96,7 @@ class TopicLoad:
     keyed_initial: DataFrame | None = None
     counts: str | None = None
     csv: str | None = None
-    extra: dict = field(default_factory=dict)
+    records: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -103,10 +104,14 @@ class TopicLoad:
         try:
             if self.archive:
                 write_archive_batch(archive_rows(fresh, session_tz(spark)), self.archive, batch_id)
-            needs_records = any([self.relational, self.keyed, self.counts, self.csv, self.quarantine])
+            needs_records = any([self.relational, self.keyed, self.counts, self.csv, self.quarantine, self.records])
             if needs_records:
                 judged = judge_messages(fresh, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
                 rows = relational_rows(judged)
+                if self.records:
+                    parsed = raw_records(judged, ["partition", "offset", "arrival_ts"]).select(
+                        "partition", "offset", "pos", "arrival_ts", *PIN_FIELDS)
+                    parsed.write.mode("overwrite").parquet(f"{self.records}/batch_id={batch_id}")
                 if self.relational is not None:
                     self.relational.append_batch(rows, batch_id)
                 if self.csv:

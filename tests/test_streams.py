@@ -85,3 +85,8 @@ def test_source_messages_parse_back(spark):
         assert r.value.isascii()
         parsed = json.loads(r.value)
         assert parsed == {k: src[r["index"]][k] for k in parsed}
+
+
+def test_streamed_records_equal_batch_records(spark):
+    root = data_dir(ROOT)
+    assert rows_of_spark(streams.message_records(spark, root)) == rows_of_spark(topic.message_records(spark, root))
