@@ -28,7 +28,7 @@ def archive_records(spark: SparkSession, root: str, side_output: str | None = No
     unparseable = judged.where(F.col("pos").isNull()).groupBy(utc_date("arrival_ts").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("objects")
     )
-    unparseable.write.mode("overwrite").parquet(target)
+    unparseable.write.parquet(target)
     return raw_records(judged, archive_source.OBJECT_KEEP).select(
         "object_key", "pos", "arrival_ts", "last_modified", *PIN_FIELDS
     )

@@ -51,7 +51,7 @@ def archive_accepted(objects: DataFrame, quarantine: str | None = None, clean: b
             F.when(F.col("accepted"), F.lit(None).cast("string")).otherwise(F.col("body")).alias("body"),
             F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
         )
-        outcome.write.mode("overwrite").partitionBy("outcome").parquet(staged)
+        outcome.write.partitionBy("outcome").parquet(staged)
         done = objects.sparkSession.read.parquet(staged)
         write_quarantine(done.where(F.col("outcome") == "rejected").select("object_key", "pos", "body", "errors"),
                          f"{quarantine}/rejects")
@@ -158,7 +158,7 @@ def stage_candidates(objects: DataFrame, path: str, quarantine: str) -> None:
     backfill over many dates parses every object a single time."""
     candidates = keyed_candidates(archive_accepted(objects, quarantine))
     dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
-    dated.repartition("arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(path)
+    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(path)
 
 
 def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,

@@ -35,13 +35,16 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
 def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> int:
     """Write ``df`` as snapshot ``version`` (default: one past the newest) and return the version.
 
-    Rewriting an existing version replaces it with identical content when the input is the same,
-    which is what a retried load does.
+    A new version goes to a new folder. An explicit ``version`` (a micro-batch id) replaces that
+    version's own folder, which is what replaying the batch does.
     """
     spark = df.sparkSession
     versions = snapshot_versions(spark, root)
     v = version if version is not None else (versions[-1] + 1 if versions else 1)
-    df.select(*KEYED_FIELDS).write.mode("overwrite").parquet(f"{root}/v={v}")
+    writer = df.select(*KEYED_FIELDS).write
+    if version is not None:
+        writer = writer.mode("overwrite")
+    writer.parquet(f"{root}/v={v}")
     return v
 
 

@@ -1,9 +1,20 @@
 """Quarantine output for rejected and unparseable input, kept with its errors for audit."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
-def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write rejects to ``path`` (per micro-batch under ``batch_id=<n>``, replaced on replay)."""
-    target = path if batch_id is None else f"{path}/batch_id={batch_id}"
-    rejects.write.mode("overwrite").parquet(target)
+def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None) -> str:
+    """Write rejects under ``path`` and return the folder written.
+
+    A micro-batch writes ``batch_id=<n>``, which a replay of the same batch replaces; a batch job
+    writes a new ``run=<id>`` folder and never touches earlier ones.
+    """
+    if batch_id is not None:
+        target = f"{path}/batch_id={batch_id}"
+        rejects.write.mode("overwrite").parquet(target)
+    else:
+        target = f"{path}/run={uuid.uuid4().hex[:12]}"
+        rejects.write.parquet(target)
+    return target

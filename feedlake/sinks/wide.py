@@ -52,7 +52,7 @@ def upsert_cells(cells: DataFrame, root: str) -> int:
     merged = kept.unionByName(cells)
     versions = cell_versions(spark, root)
     v = versions[-1] + 1 if versions else 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={v}")
+    merged.write.parquet(f"{root}/v={v}")
     return v
 
 

@@ -30,7 +30,7 @@ def read_object_files(spark: SparkSession, path: str) -> DataFrame:
 def land_by_date(objects: DataFrame, path: str) -> None:
     """Write archive objects partitioned by the UTC arrival date written in their keys."""
     dated = objects.withColumn("arrival_date", utc_date(object_arrival_ts("object_key")))
-    dated.repartition("arrival_date").write.mode("overwrite").partitionBy("arrival_date").parquet(path)
+    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
@@ -66,5 +66,5 @@ def archive_scan(spark: SparkSession, objects: DataFrame, scratch: str) -> DataF
     schema over all objects; unparseable bodies surface in ``_corrupt_record``.
     """
     lines = objects.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"))
-    lines.write.mode("overwrite").text(scratch)
+    lines.write.text(scratch)
     return json_flatten(spark.read.json(scratch))

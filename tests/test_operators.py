@@ -8,7 +8,7 @@ from feedlake.operators.segments import running_max_before, value_runs
 
 
 def skewed(spark):
-    # One hot key holding most rows, plus a few cold keys; values repeat to create runs.
+    # Made up for the test: one hot key holding most rows, a few cold keys, values repeating in runs.
     rows = [("hot", i, (i // 3) % 4) for i in range(300)] + [(f"k{j}", i, (i * j) % 2) for j in range(5) for i in range(7)]
     return spark.createDataFrame(rows, "key string, t int, v int")
 

@@ -1,4 +1,7 @@
-"""Message decoding and validation on made-up message values."""
+"""Message decoding and validation on made-up message values.
+
+Every pin and message below, including the truncated and non-JSON ones, is made up for the test.
+"""
 
 from feedlake.operators.records import judge_records, raw_records
 
