@@ -19,7 +19,7 @@ SAVE_PREFIX = "Local save in "
 NO_TAGS_MARKER = "N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e"
 
 # Digits, an optional fraction and an optional case-sensitive k (thousands) or M (millions).
-_COUNT_PATTERN = r"^([0-9]+)(?:[.]([0-9]+))?([kM]?)$"
+_COUNT_PATTERN = r"^([0-9]+)(?:[.]([0-9]+))?([kM]?)\z"
 _INT_MAX = 2147483647
 
 

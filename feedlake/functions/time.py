@@ -28,14 +28,12 @@ def parse_utc_seconds(c) -> Column:
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
-def utc_format(c, pattern: str, session_tz: str) -> Column:
-    """Render a timestamp in UTC with a datetime pattern.
-
-    ``date_format`` renders in the session time zone, so the instant is first turned into its UTC
-    wall-clock time.
-    """
-    wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def utc_stamp(c) -> Column:
+    """Render a timestamp as ``yyyyMMdd'T'HHmmss`` in UTC, computed from the instant itself, so that an hour
+    repeated by the session's time zone makes no difference."""
+    second = F.pmod(F.floor(F.unix_micros(_col(c)) / F.lit(1_000_000)), F.lit(86_400))
+    two = lambda x: F.lpad(F.floor(x).cast("string"), 2, "0")
+    return F.concat(F.date_format(utc_date(c), "yyyyMMdd"), F.lit("T"), two(second / 3600), two(second % 3600 / 60), two(second % 60))
 
 
 def object_time_text(object_key) -> Column:
@@ -45,5 +43,10 @@ def object_time_text(object_key) -> Column:
 
 
 def object_arrival_ts(object_key) -> Column:
-    """The arrival second of an archive object key as a UTC timestamp."""
-    return parse_utc_seconds(object_time_text(object_key))
+    """The arrival second of an archive object key as a UTC timestamp.
+
+    Both namings are read: ``2026-03-05 07:08:09.json`` and ``20260305T070809-p0-o17.json``.
+    """
+    stamp = F.concat(F.substring(object_time_text(object_key), 1, 15), F.lit(" +0000"))
+    return F.coalesce(parse_utc_seconds(object_time_text(object_key)),
+                      F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss Z")))

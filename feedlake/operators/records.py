@@ -25,7 +25,7 @@ UNPARSEABLE = "unparseable"
 NOT_AN_OBJECT = "not_an_object"
 
 _OBJECT_TEXT = r"^\s*\{"
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def decode_envelope(df: DataFrame) -> DataFrame:
@@ -74,7 +74,13 @@ def judge_records(df: DataFrame, text_col: str, keep: list[str], include_empty:
     so that accounting can count it; otherwise it gives no row.
     """
     text = F.col(text_col)
-    staged = df.select(*[F.col(k) for k in keep], text.alias("_text"), F.try_parse_json(text).alias("_v"))
+    # The parser stops after the first value. With the text between a bracket and its own hash, anything behind
+    # that value leaves the array without its hash as second and last element.
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    staged = df.select(*[F.col(k) for k in keep], text.alias("_text"),
+                       F.try_variant_get(closed, "$", "array<variant>").alias("_whole"))
+    whole = (F.size("_whole") == 2) & F.try_variant_get(F.get("_whole", F.lit(1)), "$", "bigint").eqNullSafe(F.xxhash64("_text"))
+    staged = staged.select(*keep, "_text", F.when(whole, F.get("_whole", F.lit(0))).alias("_v"))
     staged = staged.select(
         *keep, "_text", "_v", F.try_variant_get("_v", "$", "array<variant>").alias("_arr")
     )

@@ -23,15 +23,15 @@ def with_segments(df: DataFrame, order: list[str], partitions: int | None = None
     return ranged.withColumn("_seg", F.spark_partition_id())
 
 
-def running_max_before(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
-    """For each row, the largest ``value`` among earlier rows of the same ``key`` (NULL if none).
+def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str, width: int = 100_000) -> DataFrame:
+    """For each row, the largest ``value`` among rows of the same ``key`` with a smaller ``order`` (NULL if none).
 
-    Earlier means smaller in ``order`` (which must start with nothing but the ordering within
-    ``key``). Computed as the running maximum inside each segment, combined with the maximum of all
-    previous segments of the key.
+    ``order`` is a whole number without repeats inside a key. Every ``width`` numbers form a segment, so a row's
+    segment depends on nothing but the row. The running maximum inside the segment is combined with
+    the maximum of all previous segments of the key.
     """
-    seg = with_segments(df, [key] + order)
-    w_in = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    seg = df.withColumn("_seg", F.floor(F.col(order) / width))
+    w_in = Window.partitionBy(key, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inside = seg.withColumn("_in_max", F.max(value).over(w_in))
     summary = seg.groupBy(key, "_seg").agg(F.max(value).alias("_seg_max"))
     w_prev = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,10 +21,10 @@ from feedlake.operators.records import accepted_records
 from feedlake.plans.serving import category_followers
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, PIN_FIELDS
 from feedlake.session import work_dir
-from feedlake.sinks.keyed import keyed_upsert, read_snapshot
+from feedlake.sinks.keyed import keyed_upsert, merge_latest, read_snapshot, snapshot_versions
 from feedlake.sinks.quarantine import write_quarantine
 from feedlake.sinks.wide import cells_to_rows, read_cells, to_cells, upsert_cells
-from feedlake.sources.archive import OBJECT_KEEP, judge_objects, land_by_date, landed_dates, read_landed
+from feedlake.sources.archive import OBJECT_KEEP, judge_objects, land_by_date, landed_dates, objects_of_dates, read_landed
 from feedlake.sources.tables import read_table
 
 KEYED_RANK = ["arrival_ts", "_is_new", "_object_key", "_pos"]
@@ -52,7 +52,7 @@ def archive_accepted(objects: DataFrame, quarantine: str | None = None, clean: b
             F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
         )
         outcome.write.partitionBy("outcome").parquet(staged)
-        done = objects.sparkSession.read.parquet(staged)
+        done = objects.sparkSession.read.schema(outcome.schema).parquet(staged)
         write_quarantine(done.where(F.col("outcome") == "rejected").select("object_key", "pos", "body", "errors"),
                          f"{quarantine}/rejects")
         accepted = done.where(F.col("outcome") == "accepted").select(*OBJECT_KEEP, "pos", *PIN_FIELDS)
@@ -105,10 +105,13 @@ OUTCOMES = ["inserted", "updated", "touched", "kept"]
 
 
 def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Classify every key of ``after`` as inserted, updated, touched (rewritten unchanged) or kept."""
+    """Classify every key of ``after`` as inserted, updated, touched (rewritten unchanged) or kept.
+
+    ``after`` carries ``_is_new``, 1 where a new record won the key.
+    """
     spark = after.sparkSession
     old = before.select("unique_id", F.struct(*_COMPARED).alias("_old"), F.lit(True).alias("_had"))
-    new = after.select("unique_id", F.struct(*_COMPARED).alias("_new"), F.col("seq").isNull().alias("_won_new"))
+    new = after.select("unique_id", F.struct(*_COMPARED).alias("_new"), (F.col("_is_new") == 1).alias("_won_new"))
     joined = new.join(old, "unique_id", "left")
     outcome = (
         F.when(F.col("_had").isNull(), "inserted")
@@ -121,10 +124,15 @@ def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
     return names.join(counts, "outcome", "left").select("outcome", F.coalesce("keys", F.lit(0)).alias("keys"))
 
 
+def upsert_changes(before: DataFrame, objects: DataFrame) -> DataFrame:
+    """What merging archive objects into the keyed table ``before`` does, as key counts per outcome."""
+    merged = merge_latest(stored_rows(before), keyed_candidates(archive_accepted(objects)), KEYED_RANK)
+    return change_summary(before, merged)
+
+
 def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
-    """What loading the archive did to the serving table, as key counts per outcome."""
-    before = read_table(spark, root, "pin_serving")
-    return change_summary(before, archive_to_keyed(spark, root))
+    """What loading the archive does to the serving table, as key counts per outcome."""
+    return upsert_changes(read_table(spark, root, "pin_serving"), archive_objects(spark, root))
 
 
 def land_archive(spark: SparkSession, root: str) -> str:
@@ -145,38 +153,42 @@ def refresh_keyed(existing: DataFrame, landed: str, table_root: str, run_date: d
     return load_archive_into_keyed(existing, objects, table_root, quarantine)
 
 
-def daily_refresh_keyed(spark: SparkSession, root: str, run_date: datetime.date | str | None = None) -> DataFrame:
-    """Refresh one arrival date into the keyed table, starting from the stored table."""
-    landed = land_archive(spark, root)
-    base = work_dir(spark, "daily-refresh-keyed")
-    day = datetime.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
-    return refresh_keyed(read_table(spark, root, "pin_serving"), landed, f"{base}/keyed", day, f"{base}/quarantine")
+def as_date(day: datetime.date | str | None) -> datetime.date | None:
+    return datetime.date.fromisoformat(day) if isinstance(day, str) else day
 
 
-def stage_candidates(objects: DataFrame, path: str, quarantine: str) -> None:
-    """Judge and clean archive objects once and store the keyed candidates by arrival date, so a
-    backfill over many dates parses every object a single time."""
-    candidates = keyed_candidates(archive_accepted(objects, quarantine))
-    dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
-    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(path)
+def daily_refresh_keyed(spark: SparkSession, root: str, run_date: datetime.date | str | None = None,
+                        base: str | None = None) -> DataFrame:
+    """Refresh one arrival date (all when None) into the keyed table under ``base``.
+
+    The first run there starts from the stored serving table, later ones from the newest snapshot. Objects of
+    other dates are dropped as they are read, before any of them is parsed or written.
+    """
+    base = base or work_dir(spark, "daily-refresh-keyed")
+    day = as_date(run_date)
+    current = read_snapshot(spark, f"{base}/keyed") if snapshot_versions(spark, f"{base}/keyed") else \
+        read_table(spark, root, "pin_serving")
+    objects = objects_of_dates(archive_objects(spark, root), day, day)
+    return load_archive_into_keyed(current, objects, f"{base}/keyed", work_dir(spark, "refresh-quarantine"))
 
 
 def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,
                        end: datetime.date | None = None) -> DataFrame:
     """Backfill one arrival date at a time, in date order, each refresh starting from the last.
 
-    Every step is the daily refresh of one date: that date's candidates are merged into the newest
-    snapshot and written as the next one, so a failed step is simply run again.
+    The range's objects are parsed once and their candidates stored by date. Every step merges one date into
+    the newest snapshot and writes the next one, so a failed step is simply run again. A range without
+    objects leaves the table as it is.
     """
-    landed = land_archive(spark, root)
     base = work_dir(spark, "refresh-range")
-    dates = landed_dates(spark, landed)
-    dates = [d for d in dates if (start is None or d >= start) and (end is None or d <= end)]
-    staged = f"{base}/candidates"
-    stage_candidates(read_landed(spark, landed, dates), staged, f"{base}/quarantine")
+    objects = objects_of_dates(archive_objects(spark, root), start, end)
+    candidates = keyed_candidates(archive_accepted(objects, f"{base}/quarantine"))
+    dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
+    dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(f"{base}/candidates")
+    staged = spark.read.schema(dated.schema).parquet(f"{base}/candidates")
     table = read_table(spark, root, "pin_serving")
-    for day in dates:
-        todays = spark.read.parquet(staged).where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
+    for day in landed_dates(spark, f"{base}/candidates"):
+        todays = staged.where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
         version = keyed_upsert(stored_rows(table), todays, f"{base}/keyed", KEYED_RANK)
         table = read_snapshot(spark, f"{base}/keyed", version)
     return table
@@ -186,7 +198,7 @@ def wide_rows(objects: DataFrame, clean: bool = True) -> DataFrame:
     """Per index, the winning accepted archive record (cleaned when ``clean``)."""
     accepted = archive_accepted(objects, clean=clean)
     latest = latest_per_key(accepted, "index", ["arrival_ts", "object_key", "pos"])
-    return latest.select("index", *[f for f in PIN_FIELDS if f != "index"])
+    return latest.select("index", *[f for f in PIN_FIELDS if f != "index"], "arrival_ts", "object_key", "pos")
 
 
 def load_archive_into_wide(objects: DataFrame, table_root: str, clean: bool = True) -> DataFrame:
@@ -202,12 +214,11 @@ def archive_to_wide(spark: SparkSession, root: str, clean: bool = True) -> DataF
 
 
 def daily_refresh_wide(spark: SparkSession, root: str, run_date: datetime.date | str | None = None,
-                       clean: bool = True) -> DataFrame:
-    """Cells computed from one arrival date's archive objects (all dates when None)."""
-    landed = land_archive(spark, root)
-    base = work_dir(spark, "daily-refresh-wide")
-    day = datetime.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
-    objects = read_landed(spark, landed, None if day is None else [day])
+                       clean: bool = True, base: str | None = None) -> DataFrame:
+    """Refresh one arrival date (all when None) into the wide-column table under ``base``, and return its cells."""
+    base = base or work_dir(spark, "daily-refresh-wide")
+    day = as_date(run_date)
+    objects = objects_of_dates(archive_objects(spark, root), day, day)
     return load_archive_into_wide(objects, f"{base}/wide", clean)
 
 

@@ -1,5 +1,7 @@
 """Queries over the keyed serving table (one cleaned row per unique_id)."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,14 +89,16 @@ def adhoc_sql(spark: SparkSession, root: str, sql: str | None = None, name: str
     return spark.sql(text)
 
 
-def keyed_table_create(spark: SparkSession, root: str, name: str = "pin_serving_keyed",
-                       drop_first: bool = False) -> DataFrame:
-    """Create the typed keyed table ``name`` unless it exists, and return its rows.
+def keyed_table_create(spark: SparkSession, root: str, name: str | None = None, drop_first: bool = False) -> DataFrame:
+    """Create the typed keyed table ``name``, empty, unless it exists, and return its rows.
 
-    The stored serving table is first registered under ``name`` (when no table of that name
-    exists), so creating it again must leave every stored row unchanged.
+    Without a name the folder's stored serving table is meant. It is registered under a name of its own for each
+    folder, so creating it again leaves every stored row unchanged.
     """
     from feedlake.sources.keyed import keyed_table_create as create
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=f"{root.rstrip('/')}/pin_serving.parquet", source="parquet")
+    if name is None:
+        path = f"{root.rstrip('/')}/pin_serving.parquet"
+        name = f"pin_serving_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=path, source="parquet")
     return create(spark, name, drop_first=drop_first).select(*KEYED_FIELDS)

@@ -1,7 +1,8 @@
 """Streaming queries: each runs its stream over the retained topic to the end and returns the sink.
 
-The topic stand-in is the folder holding ``pin_messages.parquet``, read as a file stream narrowed to
-that file. Sinks, ledgers and checkpoints go to a fresh folder under the shared checkpoint folder.
+The topic stand-in is the dataset ``pin_messages.parquet``, one file or a folder of files, read as a file
+stream. Sinks, ledgers and checkpoints go to the folder ``base``; calling a job again with the same one resumes
+it. Without it a fresh folder under the shared checkpoint folder is used.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from feedlake.streaming.jobs import TopicLoad, read_archive, read_counts, read_c
 from feedlake.streaming.ledger import MessageLedger
 from pyspark.sql import types as T
 
-TOPIC_FILE = "pin_messages.parquet"
+# A stream's plain path must be a folder; a pattern may also match a single file.
+TOPIC_PATTERN = "{pin_messages}.parquet"
 
 RELATIONAL_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -25,8 +27,8 @@ RELATIONAL_SCHEMA = T.StructType([
 ] + CLEAN_PIN.fields)
 
 
-def topic_stream(spark: SparkSession, root: str, pattern: str = TOPIC_FILE, max_files: int | None = None) -> DataFrame:
-    return topic_stream_scan(spark, root, file_pattern=pattern, max_files_per_trigger=max_files)
+def topic_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    return topic_stream_scan(spark, f"{root.rstrip('/')}/{TOPIC_PATTERN}", max_files_per_trigger=max_files)
 
 
 def relational_load(stream: DataFrame, base: str) -> DataFrame:
@@ -47,25 +49,25 @@ def stream_to_relational(spark: SparkSession, root: str, base: str | None = None
     return relational_load(topic_stream(spark, root), base or work_dir(spark, "stream-relational"))
 
 
-def stream_csv_export(spark: SparkSession, root: str, interval: str = "10 seconds") -> DataFrame:
+def stream_csv_export(spark: SparkSession, root: str, interval: str = "10 seconds", base: str | None = None) -> DataFrame:
     """Append the cleaned stream to header CSV files every ``interval``; returns the files read back."""
-    base = work_dir(spark, "stream-csv")
+    base = base or work_dir(spark, "stream-csv")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), csv=f"{base}/csv")
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint", processing_time=interval)
     return read_csv_export(spark, f"{base}/csv", RELATIONAL_SCHEMA)
 
 
-def message_archive(spark: SparkSession, root: str) -> DataFrame:
+def message_archive(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Archive every message's bytes once, as JSON Lines partitioned by UTC arrival date."""
-    base = work_dir(spark, "message-archive")
+    base = base or work_dir(spark, "message-archive")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), archive=f"{base}/archive")
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
     return read_archive(spark, f"{base}/archive")
 
 
-def message_records(spark: SparkSession, root: str) -> DataFrame:
+def message_records(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Decode the topic as a stream into pin records, one row per record, fields as parsed."""
-    base = work_dir(spark, "message-records")
+    base = base or work_dir(spark, "message-records")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), records=f"{base}/records")
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
     columns = ["partition", "offset", "pos", "arrival_ts", *PIN_FIELDS]
@@ -74,9 +76,9 @@ def message_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/records").select(*columns)
 
 
-def stream_to_keyed(spark: SparkSession, root: str) -> DataFrame:
+def stream_to_keyed(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Upsert accepted, cleaned topic pins into the keyed table, one snapshot per micro-batch."""
-    base = work_dir(spark, "stream-keyed")
+    base = base or work_dir(spark, "stream-keyed")
     initial = read_table(spark, root, "pin_serving")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), keyed=f"{base}/keyed", keyed_initial=initial)
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
@@ -84,9 +86,9 @@ def stream_to_keyed(spark: SparkSession, root: str) -> DataFrame:
     return snap if snap.columns else initial
 
 
-def stream_daily_category_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_category_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Running accepted-record counts per UTC arrival date and category, updated per micro-batch."""
-    base = work_dir(spark, "stream-counts")
+    base = base or work_dir(spark, "stream-counts")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), counts=f"{base}/counts")
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
     return read_counts(spark, f"{base}/counts")

@@ -16,10 +16,13 @@ from feedlake.operators.records import (
 )
 from feedlake.operators.segments import running_max_before, value_runs
 from feedlake.operators.tags import split_tags
-from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, PIN_FIELDS
+from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS
+from feedlake.session import work_dir
+from feedlake.sinks.quarantine import write_quarantine
 from feedlake.sources.tables import read_table
 
 ENVELOPE_KEEP = ["partition", "offset", "arrival_ts"]
+RECORD_KEY = ["partition", "offset", "pos"]
 RECORD_ORDER = ["arrival_ts", "partition", "offset", "pos"]
 
 
@@ -40,10 +43,15 @@ def clean_accepted(judged: DataFrame, keep: list[str] | None = None) -> DataFram
     return clean_pins(accepted_records(judged, keep), keep=keep + ["pos"])
 
 
-def accepted_topic_pins(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted, cleaned topic records: partition, offset, pos, arrival_ts and the clean pin."""
-    judged = judge_messages(distinct_messages(messages(spark, root)))
-    return clean_accepted(judged).select("partition", "offset", "pos", "arrival_ts", *CLEAN_FIELDS)
+def accepted_topic_pins(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Accepted, cleaned topic records: partition, offset, pos, arrival_ts and the clean pin.
+
+    Copies are dropped after judging, so that only the columns a query needs are shuffled; queries that
+    copies cannot change leave them in.
+    """
+    pins = clean_accepted(judge_messages(messages(spark, root))).select(
+        "partition", "offset", "pos", "arrival_ts", *CLEAN_FIELDS)
+    return pins.dropDuplicates(RECORD_KEY) if distinct else pins
 
 
 def message_records(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +61,17 @@ def message_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Per judged record: accepted, and the failing field names (empty when accepted)."""
-    judged = judge_messages(distinct_messages(messages(spark, root)))
-    return judged.select("partition", "offset", "pos", "accepted", "errors")
+    """Per judged record: accepted, and the failing field names (empty when accepted).
+
+    The judged records are written once; rejected ones, with their raw value, also go to a quarantine.
+    """
+    base = work_dir(spark, "validate-messages")
+    judged = judge_messages(messages(spark, root), keep_value=True).select(
+        *RECORD_KEY, "accepted", "errors", F.when(~F.col("accepted"), F.col("value")).alias("value"))
+    judged.dropDuplicates(RECORD_KEY).write.parquet(f"{base}/judged")
+    done = spark.read.schema(judged.schema).parquet(f"{base}/judged")
+    write_quarantine(done.where(~F.col("accepted")).select(*RECORD_KEY, "value", "errors"), f"{base}/quarantine")
+    return done.select(*RECORD_KEY, "accepted", "errors")
 
 
 def reject_accounting(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +99,7 @@ def daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_pins_by_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct pins per UTC arrival date (mergeable across partitions)."""
-    pins = accepted_topic_pins(spark, root)
+    pins = accepted_topic_pins(spark, root, distinct=False)
     return pins.groupBy(utc_date("arrival_ts").alias("arrival_date")).agg(
         F.approx_count_distinct("unique_id", rsd).alias("pins_estimate")
     )
@@ -105,7 +121,7 @@ def most_reposted_pins(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 
 
 def _latest_topic(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(accepted_topic_pins(spark, root), "unique_id", RECORD_ORDER)
+    return latest_per_key(accepted_topic_pins(spark, root, distinct=False), "unique_id", RECORD_ORDER)
 
 
 def latest_topic_pins(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +188,7 @@ def _rank(ts, part, off, pos):
 def late_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages stamped earlier than some message with a smaller offset in the same partition."""
     msgs = distinct_messages(messages(spark, root)).select("partition", "offset", "timestamp")
-    with_max = running_max_before(msgs, "partition", ["offset"], "timestamp", "_prior_max")
+    with_max = running_max_before(msgs, "partition", "offset", "timestamp", "_prior_max")
     late = with_max.where(F.col("_prior_max") > F.col("timestamp"))
     lateness = (F.unix_micros("_prior_max") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return late.select("partition", "offset", "timestamp", lateness.alias("lateness_seconds"))
@@ -180,10 +196,9 @@ def late_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def message_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Messages and value bytes per partition and UTC arrival minute."""
-    msgs = distinct_messages(messages(spark, root))
-    return msgs.groupBy("partition", utc_trunc("timestamp", 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.coalesce(F.octet_length("value"), F.lit(0))), F.lit(0)).cast("long").alias("bytes"),
+    sized = messages(spark, root).select(*MESSAGE_KEY, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"))
+    return distinct_messages(sized).groupBy("partition", utc_trunc("timestamp", 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("size").cast("long").alias("bytes"),
     )
 
 

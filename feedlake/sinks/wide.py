@@ -1,24 +1,34 @@
 """The wide-column table: one cell per (row key, qualifier) in one column family.
 
 On a cluster the cells go to HBase through its Spark connector with a mapping built from the
-schema; the local stand-in stores the cell table as Parquet snapshots. An upsert replaces every
-cell of the row keys it writes, so rerunning a load rewrites identical cells.
+schema; the local stand-in stores the cell table as Parquet snapshots. Cells carry the arrival order of the record
+they come from, and the newest stays, so loads may run again and in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake import fs
+from feedlake.operators.latest import latest_per_key
 from feedlake.schema import CELL, WIDE_FAMILY, WIDE_QUALIFIERS
 
 
+# Where a cell's record stands in order of arrival; stored with the cell, not part of what readers see.
+CELL_RANK = ["arrival_ts", "object_key", "pos"]
+STORED_CELL = T.StructType(CELL.fields + [
+    T.StructField("arrival_ts", T.TimestampType()), T.StructField("object_key", T.StringType()),
+    T.StructField("pos", T.IntegerType())])
+
+
 def to_cells(rows: DataFrame, row_key: str = "index", qualifiers: list[str] | None = None,
              family: str = WIDE_FAMILY) -> DataFrame:
-    """Unpivot rows into cells: row_key, family, qualifier, value (the field as text)."""
+    """Unpivot rows into cells: row_key, family, qualifier, value (the field as text) and the arrival order."""
     qualifiers = qualifiers or WIDE_QUALIFIERS
-    as_text = rows.select(F.col(row_key).alias("row_key"), *[F.col(q).cast("string").alias(q) for q in qualifiers])
-    cells = as_text.unpivot(["row_key"], qualifiers, "qualifier", "value")
-    return cells.select("row_key", F.lit(family).alias("family"), "qualifier", "value")
+    as_text = rows.select(F.col(row_key).alias("row_key"), *[F.col(q).cast("string").alias(q) for q in qualifiers],
+                          *CELL_RANK)
+    cells = as_text.unpivot(["row_key", *CELL_RANK], qualifiers, "qualifier", "value")
+    return cells.select("row_key", F.lit(family).alias("family"), "qualifier", "value", *CELL_RANK)
 
 
 def hbase_mapping(rows: DataFrame, row_key: str = "index", family: str = WIDE_FAMILY) -> str:
@@ -36,20 +46,21 @@ def cell_versions(spark: SparkSession, root: str) -> list[int]:
                   if n.startswith("v=") and fs.exists(spark, f"{root}/{n}/_SUCCESS"))
 
 
-def read_cells(spark: SparkSession, root: str) -> DataFrame:
+def _stored_cells(spark: SparkSession, root: str) -> DataFrame:
     versions = cell_versions(spark, root)
     if not versions:
-        return spark.createDataFrame([], CELL)
-    return spark.read.schema(CELL).parquet(f"{root}/v={versions[-1]}")
+        return spark.createDataFrame([], STORED_CELL)
+    return spark.read.schema(STORED_CELL).parquet(f"{root}/v={versions[-1]}")
+
+
+def read_cells(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_cells(spark, root).select(*CELL.names)
 
 
 def upsert_cells(cells: DataFrame, root: str) -> int:
-    """Replace the cells of every row key in ``cells`` and keep the others; write a new snapshot."""
+    """Keep the newest of the stored and the given cells for each row key and qualifier; write a new snapshot."""
     spark = cells.sparkSession
-    existing = read_cells(spark, root)
-    keys = cells.select("row_key").distinct()
-    kept = existing.join(keys, "row_key", "left_anti")
-    merged = kept.unionByName(cells)
+    merged = latest_per_key(_stored_cells(spark, root).unionByName(cells), ["row_key", "qualifier"], CELL_RANK)
     versions = cell_versions(spark, root)
     v = versions[-1] + 1 if versions else 1
     merged.write.parquet(f"{root}/v={v}")

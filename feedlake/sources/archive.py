@@ -6,6 +6,8 @@ modification time give the key and store time. ``land_by_date`` rewrites an arch
 UTC arrival date so that a daily refresh reads only its own date's partition.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,16 @@ def read_object_files(spark: SparkSession, path: str) -> DataFrame:
 def land_by_date(objects: DataFrame, path: str) -> None:
     """Write archive objects partitioned by the UTC arrival date written in their keys."""
     dated = objects.withColumn("arrival_date", utc_date(object_arrival_ts("object_key")))
-    dated.repartition("arrival_date").write.partitionBy("arrival_date").parquet(path)
+    # Rebalancing gathers each date's rows and still splits a busy date over several tasks.
+    dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(path)
+
+
+def objects_of_dates(objects: DataFrame, first: datetime.date | None, last: datetime.date | None) -> DataFrame:
+    """Objects whose key names an arrival date (UTC) from ``first`` to ``last``; None leaves a side open."""
+    day = utc_date(object_arrival_ts("object_key"))
+    if first is not None:
+        objects = objects.where(day >= F.lit(first))
+    return objects if last is None else objects.where(day <= F.lit(last))
 
 
 def read_landed(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
@@ -44,7 +55,6 @@ def read_landed(spark: SparkSession, path: str, dates: list | None = None) -> Da
 def landed_dates(spark: SparkSession, path: str) -> list:
     """Arrival dates present in a landed archive, from its partition folders."""
     from feedlake import fs
-    import datetime
     names = [n for n in fs.list_names(spark, path) if n.startswith("arrival_date=")]
     return sorted(datetime.date.fromisoformat(n.split("=", 1)[1]) for n in names)
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import fs
-from feedlake.functions.time import utc_date, utc_format
+from feedlake.functions.time import object_arrival_ts, utc_date, utc_stamp
 from feedlake.operators.latest import latest_per_key
 from feedlake.plans.topic import clean_accepted, judge_messages
 from feedlake.operators.records import raw_records
 from feedlake.schema import KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS, RELATIONAL_FIELDS
-from feedlake.session import session_tz
 from feedlake.sinks.keyed import read_snapshot, snapshot_versions, write_snapshot
 from feedlake.sinks.quarantine import write_quarantine
 from feedlake.streaming.ledger import MessageLedger
@@ -57,10 +56,9 @@ def relational_rows(judged: DataFrame) -> DataFrame:
     return clean_accepted(judged).select(*RELATIONAL_FIELDS)
 
 
-def archive_rows(fresh: DataFrame, tz: str) -> DataFrame:
+def archive_rows(fresh: DataFrame) -> DataFrame:
     """Archive rows for messages: bytes as UTF-8 text under a colon-free name per message."""
-    stamp = utc_format("timestamp", "yyyyMMdd'T'HHmmss", tz)
-    name = F.concat(stamp, F.lit("-p"), F.col("partition").cast("string"), F.lit("-o"),
+    name = F.concat(utc_stamp("timestamp"), F.lit("-p"), F.col("partition").cast("string"), F.lit("-o"),
                     F.col("offset").cast("string"), F.lit(".json"))
     return fresh.select(
         "partition", "offset", utc_date("timestamp").alias("arrival_date"), name.alias("object_name"),
@@ -103,7 +101,7 @@ class TopicLoad:
         fresh = self.ledger.unseen(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if self.archive:
-                write_archive_batch(archive_rows(fresh, session_tz(spark)), self.archive, batch_id)
+                write_archive_batch(archive_rows(fresh), self.archive, batch_id)
             needs_records = any([self.relational, self.keyed, self.counts, self.csv, self.quarantine, self.records])
             if needs_records:
                 judged = judge_messages(fresh, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -167,8 +165,16 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/v={versions[-1]}").select("arrival_date", "category", "records")
 
 
+def read_archived_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The archived messages as objects (object_key, body, size, last_modified), as archive loads take them."""
+    return read_archive(spark, root).select(
+        F.col("object_name").alias("object_key"), F.col("value").alias("body"),
+        F.octet_length("value").cast("long").alias("size"), object_arrival_ts("object_name").alias("last_modified"))
+
+
 # CSV export: header row, RFC 4180 quoting, ISO timestamps with microseconds, NULL as \N so that it
-# stays distinct from the empty string, and white space at either end of a value kept.
+# stays distinct from the empty string, and white space at either end of a value kept. A text that is itself
+# backslashes and an N gets one more backslash, which reading takes off again.
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -176,8 +182,13 @@ CSV_OPTIONS = {
 }
 
 
+def _replace_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return rows.select(*[
+        F.regexp_replace(name, pattern, replacement).alias(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes])
+
+
 def write_csv_batch(rows: DataFrame, root: str, batch_id: int) -> None:
-    writer = rows.write.mode("overwrite")
+    writer = _replace_texts(rows, r"^(\\+N)\z", r"\\$1").write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(f"{root}/batch_id={batch_id}")
@@ -187,7 +198,7 @@ def read_csv_export(spark: SparkSession, root: str, schema) -> DataFrame:
     reader = spark.read.schema(schema).option("multiLine", "true")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(root).select(*RELATIONAL_FIELDS)
+    return _replace_texts(reader.csv(root).select(*RELATIONAL_FIELDS), r"^\\(\\+N)\z", "$1")
 
 
 __all__ = ["run_stream", "run_to_end", "TopicLoad", "read_archive", "read_counts", "read_csv_export",

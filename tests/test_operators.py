@@ -28,7 +28,7 @@ def test_running_max_matches_window(spark):
     df = skewed(spark)
     w = Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     brute = df.withColumn("m", F.max("v").over(w))
-    got = running_max_before(df, "key", ["t"], "v", "m")
+    got = running_max_before(df, "key", "t", "v", "m", width=7)
     assert sorted(got.select("key", "t", "v", "m").collect()) == sorted(brute.collect())
 
 
