@@ -73,7 +73,9 @@ def references(measures: DataFrame) -> DataFrame:
     size = len(CLASSES) + 1
     classes = every.groupBy("lang").agg(F.array(*(F.sum(F.get("classes", F.lit(i))) for i in range(size))).alias("usual_classes"))
     words = every.select("lang", F.inline("common")).groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    words = words.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("usual_words"))
+    hits = words.groupBy("lang").agg(F.sum("count").alias("hits"))
+    words = words.join(hits, "lang").groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", F.col("count") / F.col("hits")))).alias("usual_words"))
     return classes.join(words, "lang", "left")
 
 
@@ -89,14 +91,14 @@ def part(p: Column, q: Column) -> Column:
 
 def judged(measures: DataFrame, usual: DataFrame) -> DataFrame:
     """Add the distances to the language's histograms, null for texts too short to compare."""
-    counts, sums = F.transform("common", lambda c: c["count"]), measures.join(usual, "lang", "left")
-    sums = sums.select(
-        "*", total(F.col("classes")).alias("chars"), total(F.col("usual_classes")).alias("usual_chars"),
-        total(counts).alias("hits"), total(F.map_values("usual_words")).alias("usual_hits"))
+    counts = F.transform("common", lambda c: c["count"])
+    sums = measures.join(usual, "lang", "left").select(
+        *measures.columns, "usual_classes", total(F.col("classes")).alias("chars"), total(F.col("usual_classes")).alias("usual_chars"),
+        total(counts).alias("hits"), F.transform(
+            "common", lambda c: F.coalesce(F.try_element_at("usual_words", c["word"]), F.lit(0.0))).alias("shares"))
     classes = total(F.zip_with("classes", "usual_classes", lambda a, b: part(a / F.col("chars"), b / F.col("usual_chars"))))
     # A usual word that the text lacks adds half of its share, so only the text's own words are looked up.
-    share = lambda c: F.coalesce(F.get(F.map_values(F.map_filter("usual_words", lambda w, _: w == c["word"])), F.lit(0)), F.lit(0.0)) / F.col("usual_hits")
-    words = F.lit(0.5) + total(F.transform("common", lambda c: part(c["count"] / F.col("hits"), share(c)) - share(c) / 2))
+    words = F.lit(0.5) + total(F.zip_with("common", "shares", lambda c, share: part(c["count"] / F.col("hits"), share) - share / 2))
     distance = lambda divergence: F.sqrt(F.greatest(divergence, F.lit(0.0)))
     return sums.select(
         *measures.columns, F.when(F.col("chars") >= LEAST_CHARACTERS, distance(classes)).alias("class_distance"),
