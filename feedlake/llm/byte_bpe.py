@@ -21,13 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import read_table
+from feedlake.llm.tables import in_small_batches, read_table
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK = 1_000_000
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class PerfectHash:
@@ -182,7 +182,7 @@ def encoded_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     empty table gives an empty result, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     encode, decode = codec(docs.sparkSession, rank_path)
-    coded = docs.select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
+    coded = in_small_batches(docs).select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -200,5 +200,5 @@ def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     integers) and ``n_tokens``; columns of those names in ``docs`` are replaced.
     """
     encode, _ = codec(spark, rank_file())
-    return docs.withColumn("token_ids", encode("text")).withColumn(
+    return in_small_batches(docs).withColumn("token_ids", encode("text")).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")).drop("text")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import kept, read_table
+from feedlake.llm.tables import in_small_batches, kept, read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -261,7 +261,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     without a host share a wrapper. An empty table gives an empty result; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
+    hosted = in_small_batches(pages).select("page_id", "url", "html", host.alias("host"))
     wrappers = kept(infer_wrappers(hosted.select("host", "html")), "wrappers").select("host", "main")
 
     @F.pandas_udf("string")

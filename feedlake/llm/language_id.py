@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedlake.llm.tables import read_table
+from feedlake.llm.tables import in_small_batches, read_table
 
 UNDETERMINED = "und"
 SIZE_BITS = 11
@@ -43,8 +43,9 @@ def profile(text: str | None) -> np.ndarray:
 def linear_machine(x: np.ndarray, sign: np.ndarray, steps: int = 150, penalty: float = 1e-3) -> np.ndarray:
     """Weights (the last one a bias) of least squared hinge loss, by accelerated gradient steps."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    share = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum()))
-    weights = ahead = np.zeros(x.shape[1])
+    share = np.where(sign > 0, 0.5 / max(1, (sign > 0).sum()), 0.5 / max(1, (sign < 0).sum())).astype(np.float32)
+    sign = sign.astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         lack = np.maximum(0, 1 - sign * (x @ ahead))
         new = ahead - 0.25 * (penalty * ahead - 2 * x.T @ (share * lack * sign))
@@ -112,7 +113,7 @@ class Model:
 
 def train(docs: DataFrame, limit: int = TRAINING_TEXTS) -> Model:
     """Fit on at most ``limit`` rows of ``docs`` with a ``lang`` and a letter, as many from each language."""
-    labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    labelled = in_small_batches(docs).where("lang is not null and text is not null").select("doc_id", "lang")
     count = max(1, labelled.select("lang").distinct().count())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(1, limit // count))

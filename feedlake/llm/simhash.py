@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.components import component_roots
-from feedlake.llm.tables import kept, read_table
+from feedlake.llm.tables import in_small_batches, kept, read_table
 
 ALL_BITS = np.uint64(2**64 - 1)
 SEED = 42
 SHARD_SIZE = 16_000
 SAMPLE = 20_000
 BUCKET = 64
+#: Ids of dropped documents that are sent to every executor, at most; more of them are joined by a shuffle.
+SENT_IDS = 2_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -212,7 +214,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     def code_of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    codes = kept(docs.select("doc_id", code_of("text").alias("code")), "fingerprints")
+    codes = kept(in_small_batches(docs).select("doc_id", code_of("text").alias("code")), "fingerprints")
     nodes = kept(codes.groupBy("code").agg(F.min("doc_id").alias("node")), "nodes")
     roots = component_roots(link_fingerprints(nodes.where("node is not null"), max_bits))
     groups = kept(
@@ -236,9 +238,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     rows = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.min("component_id").alias("first"))
     rows = kept(rows.select(F.col("doc_id").alias("_id"), "rows", "first"), "survivors")
-    dropped = rows.where("first < _id")
+    dropped = rows.where("first < _id").select("_id")
+    if dropped.count() <= SENT_IDS:
+        dropped = F.broadcast(dropped)
     repeated = rows.where("first = _id and rows > 1")
     left = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+    if repeated.isEmpty():
+        return left
     once = left.join(repeated, left["doc_id"] == repeated["_id"], "left_anti")
     again = left.join(repeated, left["doc_id"] == repeated["_id"], "left_semi")
     return once.unionByName(again.dropDuplicates(["doc_id"]))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedlake.llm.tables import kept, read_table
+from feedlake.llm.tables import in_small_batches, kept, read_table
 
 #: Longest context in bytes.
 DEPTH = 5
@@ -216,7 +216,7 @@ def scored(docs: DataFrame, held_out=None) -> DataFrame:
     and the word counts. Null texts count as empty. An empty table gives an empty result; columns other than ``doc_id`` and ``text``
     are ignored.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     training = docs.where(~held_out).select("text")
     tree = spark.sparkContext.broadcast(train_tree(training))

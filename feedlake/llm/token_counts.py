@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.llm.tables import read_table
+from feedlake.llm.tables import in_small_batches, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK = 20_000
 OVERLAP = 200
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Chunk:
@@ -127,7 +127,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
         for batch in texts:
             yield pd.Series([own.count(t) for t in batch], dtype="int64")
 
-    return docs.select(
+    return in_small_batches(docs).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         count("text").alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
 
