@@ -41,6 +41,42 @@ def running_max_before(df: DataFrame, key: str, order: str, value: str, out: str
     return joined.withColumn(out, best).drop("_in_max", "_prev_max", "_seg")
 
 
+def state_versions(df: DataFrame, key: str, order: list[str], values: list[str], scratch: str) -> DataFrame:
+    """Per ``key`` (never NULL), the runs of consecutive rows in ``order`` that agree in all ``values``.
+
+    NULL agrees with NULL. Returns ``key``, ``version`` (from 1), ``values``, ``records`` (rows in the run),
+    ``valid_from`` (the first column of ``order`` where the run begins) and ``valid_to`` (where the next one
+    begins, NULL for the last). The runs of each segment are written to the new folder ``scratch``. One summary
+    row per key and segment then tells how far to shift their numbers, and which runs go on across a border.
+    """
+    state = F.struct(*values)
+    rows = Window.partitionBy(key, "_seg").orderBy(*order)
+    starts = with_segments(df, [key, *order]).withColumn(
+        "_starts", (~state.eqNullSafe(F.lag(state).over(rows))).cast("int"))
+    runs = (
+        starts.withColumn("_run", F.sum("_starts").over(rows.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "_seg", "_run")
+        .agg(F.first(state).alias("_state"), F.count(F.lit(1)).alias("records"), F.min(order[0]).alias("valid_from"))
+    )
+    runs.write.parquet(scratch)
+    runs = df.sparkSession.read.schema(runs.schema).parquet(scratch)
+
+    segments = runs.groupBy(key, "_seg").agg(
+        F.min_by("_state", "_run").alias("_first"), F.max_by("_state", "_run").alias("_last"), F.max("_run").alias("_runs"))
+    of_key = Window.partitionBy(key).orderBy("_seg")
+    segments = segments.withColumn("_goes_on", F.col("_first").eqNullSafe(F.lag("_last").over(of_key)).cast("int"))
+    runs_before = F.sum("_runs").over(of_key.rowsBetween(Window.unboundedPreceding, -1))
+    borders = F.sum("_goes_on").over(of_key.rowsBetween(Window.unboundedPreceding, 0))
+    shifts = segments.select(key, "_seg", (F.coalesce(runs_before, F.lit(0)) - borders).alias("_shift"))
+    numbered = runs.join(shifts, [key, "_seg"]).withColumn("version", (F.col("_run") + F.col("_shift")).cast("int"))
+
+    versions = numbered.groupBy(key, "version").agg(
+        F.first("_state").alias("_state"), F.sum("records").alias("records"), F.min("valid_from").alias("valid_from"))
+    ends = numbered.groupBy(key, "version").agg(F.min("valid_from").alias("valid_to")).withColumn("version", F.col("version") - 1)
+    return versions.join(ends, [key, "version"], "left").select(
+        key, "version", *[F.col(f"_state.{v}") for v in values], "records", "valid_from", "valid_to")
+
+
 def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 

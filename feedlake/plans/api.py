@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from feedlake.functions.json import json_encode
 from feedlake.functions.time import utc_date
 from feedlake.operators.records import judge_records
-from feedlake.schema import PIN_FIELDS
+from feedlake.plans.streams import relational_load
+from feedlake.schema import CLEAN_FIELDS, PIN_FIELDS
 from feedlake.session import work_dir
 from feedlake.sinks.quarantine import write_quarantine
 from feedlake.sinks.topic import topic_publish
 from feedlake.sources.tables import read_table
+from feedlake.sources.topic import topic_stream_scan
 
 REQUEST_KEEP = ["request_id", "received_at", "body"]
 
@@ -44,6 +46,17 @@ def api_validate_publish(spark: SparkSession, root: str, topic_path: str | None
     return out
 
 
+def posts_to_relational(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Validate posted pins, publish them to a topic and stream that topic, cleaned, into the relational table.
+
+    Topic, table, quarantine and progress are kept under ``base``. A second run there publishes only new requests
+    and loads only new messages.
+    """
+    base = base or work_dir(spark, "posts-relational")
+    api_validate_publish(spark, root, f"{base}/topic", f"{base}/quarantine")
+    return relational_load(topic_stream_scan(spark, f"{base}/topic"), f"{base}/load").select(*CLEAN_FIELDS)
+
+
 def api_reject_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records per UTC day of receipt and failing field (a record counts under each)."""
     judged = judge_posts(read_table(spark, root, "pin_posts")).where(~F.col("accepted"))

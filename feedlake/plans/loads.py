@@ -10,21 +10,22 @@ a new record carry ``src_partition`` and ``seq`` NULL. Wide table rule: per sour
 """
 
 import datetime
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.cleaning import clean_pins
-from feedlake.functions.time import utc_date
+from feedlake.functions.time import object_arrival_ts, utc_date
 from feedlake.operators.latest import latest_per_key
 from feedlake.operators.records import accepted_records
 from feedlake.plans.serving import category_followers
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, PIN_FIELDS
 from feedlake.session import work_dir
-from feedlake.sinks.keyed import keyed_upsert, merge_latest, read_snapshot, snapshot_versions
+from feedlake.sinks.keyed import keyed_upsert, merge_latest, read_snapshot, snapshot_versions, write_snapshot
 from feedlake.sinks.quarantine import write_quarantine
 from feedlake.sinks.wide import cells_to_rows, read_cells, to_cells, upsert_cells
-from feedlake.sources.archive import OBJECT_KEEP, judge_objects, land_by_date, landed_dates, objects_of_dates, read_landed
+from feedlake.sources.archive import OBJECT_KEEP, judge_objects, land_by_date, objects_of_dates, read_landed
 from feedlake.sources.tables import read_table
 
 KEYED_RANK = ["arrival_ts", "_is_new", "_object_key", "_pos"]
@@ -172,38 +173,64 @@ def daily_refresh_keyed(spark: SparkSession, root: str, run_date: datetime.date
     return load_archive_into_keyed(current, objects, f"{base}/keyed", work_dir(spark, "refresh-quarantine"))
 
 
-def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,
-                       end: datetime.date | None = None) -> DataFrame:
-    """Backfill one arrival date at a time, in date order, each refresh starting from the last.
+def refresh_by_date(table: DataFrame, objects: DataFrame, base: str) -> Iterator[tuple[int, datetime.date, int, int]]:
+    """Merge archive objects into the keyed ``table`` one arrival date at a time, in date order.
 
-    The range's objects are parsed once and their candidates stored by date. Every step merges one date into
-    the newest snapshot and writes the next one, so a failed step is simply run again. A range without
-    objects leaves the table as it is.
+    The objects are parsed once and their candidates stored by date. Every step merges one date into the newest
+    snapshot under ``<base>/keyed`` and writes the next one; earlier snapshots stay readable. Yields for each the
+    version, the date, the table's rows and how many of them a new record won.
     """
-    base = work_dir(spark, "refresh-range")
-    objects = objects_of_dates(archive_objects(spark, root), start, end)
+    spark = table.sparkSession
     candidates = keyed_candidates(archive_accepted(objects, f"{base}/quarantine"))
     dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
     dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(f"{base}/candidates")
     staged = spark.read.schema(dated.schema).parquet(f"{base}/candidates")
-    table = read_table(spark, root, "pin_serving")
-    for day in landed_dates(spark, f"{base}/candidates"):
+    days = objects.select(utc_date(object_arrival_ts("object_key")).alias("day")).where("day is not null").distinct()
+    for (day,) in days.orderBy("day").collect():
         todays = staged.where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
-        version = keyed_upsert(stored_rows(table), todays, f"{base}/keyed", KEYED_RANK)
+        merged, counts = merge_latest(stored_rows(table), todays, KEYED_RANK), Observation()
+        merged = merged.observe(
+            counts, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_is_new"), F.lit(0)).alias("won"))
+        version = write_snapshot(merged, f"{base}/keyed")
         table = read_snapshot(spark, f"{base}/keyed", version)
-    return table
+        yield version, day, counts.get["rows"], counts.get["won"]
+
+
+def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,
+                       end: datetime.date | None = None) -> DataFrame:
+    """Backfill one arrival date at a time, each refresh starting from the last; return the final table.
+
+    A range without objects leaves the table as it is.
+    """
+    base, table = work_dir(spark, "refresh-range"), read_table(spark, root, "pin_serving")
+    objects = objects_of_dates(archive_objects(spark, root), start, end)
+    steps = list(refresh_by_date(table, objects, base))
+    return read_snapshot(spark, f"{base}/keyed") if steps else table
+
+
+def keyed_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archive date by date and list every version of the keyed table, the stored one being version 0.
+
+    ``inserted`` counts the keys that the version before lacked, ``replaced`` those whose row lost to a new record.
+    """
+    table = read_table(spark, root, "pin_serving")
+    before = table.count()
+    history = [(0, None, before, 0, 0)]
+    for version, day, rows, won in refresh_by_date(table, archive_objects(spark, root), work_dir(spark, "keyed-history")):
+        history.append((version, day, rows, rows - before, won - (rows - before)))
+        before = rows
+    return spark.createDataFrame(history, "version int, run_date date, rows long, inserted long, replaced long")
 
 
-def wide_rows(objects: DataFrame, clean: bool = True) -> DataFrame:
-    """Per index, the winning accepted archive record (cleaned when ``clean``)."""
-    accepted = archive_accepted(objects, clean=clean)
+def wide_rows(accepted: DataFrame) -> DataFrame:
+    """Per index, the newest of the accepted archive records."""
     latest = latest_per_key(accepted, "index", ["arrival_ts", "object_key", "pos"])
     return latest.select("index", *[f for f in PIN_FIELDS if f != "index"], "arrival_ts", "object_key", "pos")
 
 
 def load_archive_into_wide(objects: DataFrame, table_root: str, clean: bool = True) -> DataFrame:
     spark = objects.sparkSession
-    upsert_cells(to_cells(wide_rows(objects, clean)), table_root)
+    upsert_cells(to_cells(wide_rows(archive_accepted(objects, clean=clean))), table_root)
     return read_cells(spark, table_root)
 
 

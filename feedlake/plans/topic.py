@@ -14,7 +14,7 @@ from feedlake.operators.latest import latest_per_key
 from feedlake.operators.records import (
     UNPARSEABLE, accepted_records, decode_envelope, distinct_messages, judge_records, raw_records,
 )
-from feedlake.operators.segments import running_max_before, value_runs
+from feedlake.operators.segments import running_max_before, state_versions, value_runs
 from feedlake.operators.tags import split_tags
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS
 from feedlake.session import work_dir
@@ -155,6 +155,43 @@ def follower_count_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pin_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every pin with the times from and to which it was the newest.
+
+    Consecutive records of a pin that agree in all cleaned columns are one version.
+    """
+    values = [c for c in CLEAN_FIELDS if c != "unique_id"]
+    return state_versions(accepted_topic_pins(spark, root), "unique_id", RECORD_ORDER, values, work_dir(spark, "pin-versions"))
+
+
+def category_reach_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Pins and followers per UTC date and category, each pin counted in its newest state at the end of the date.
+
+    A pin enters a category on the date of a record and leaves its former one. These changes, summed up per date
+    and category, are written once; running totals over them also fill the dates without arrivals.
+    """
+    pins = accepted_topic_pins(spark, root, distinct=False).withColumn("day", utc_date("arrival_ts"))
+    states = latest_per_key(pins, ["unique_id", "day"], RECORD_ORDER).select(
+        "unique_id", "day", "category", F.coalesce(F.col("follower_count").cast("long"), F.lit(0)).alias("followers"))
+    enters = F.struct("category", F.lit(1).alias("pins"), "followers")
+    leaves = F.lag(F.struct("category", F.lit(-1).alias("pins"), (-F.col("followers")).alias("followers"))).over(
+        Window.partitionBy("unique_id").orderBy("day"))
+    moves = states.select("day", F.array_compact(F.array(enters, leaves)).alias("moves")).select("day", F.inline("moves"))
+    changes = moves.groupBy("day", "category").agg(F.sum("pins").alias("pins"), F.sum("followers").alias("followers"))
+    path = f"{work_dir(spark, 'category-reach')}/changes"
+    changes.write.parquet(path)
+    changes = spark.read.schema(changes.schema).parquet(path)
+
+    last = F.lit(changes.agg(F.max("day")).first()[0]).cast("date")
+    of_category = Window.partitionBy("category").orderBy("day")
+    totals = changes.select(
+        "day", "category", F.sum("pins").over(of_category).alias("pins"),
+        F.sum("followers").over(of_category).alias("total_followers"),
+        F.coalesce(F.date_sub(F.lead("day").over(of_category), 1), last).alias("until"))
+    return totals.where("pins > 0").select(
+        F.explode(F.sequence("day", "until")).alias("day"), "category", "pins", "total_followers")
+
+
 def category_moves(spark: SparkSession, root: str) -> DataFrame:
     """Pins whose newest topic category differs from the stored one (NULL equals only NULL).
 

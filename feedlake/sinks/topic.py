@@ -12,9 +12,13 @@ from feedlake import fs
 
 
 def topic_publish(
-    df: DataFrame, path: str | None, identity: list[str], kafka_options: dict[str, str] | None = None
+    df: DataFrame, path: str | None, identity: list[str], kafka_options: dict[str, str] | None = None,
+    topic: str = "pin-events",
 ) -> None:
-    """Append each row's ``value`` as one unkeyed message, skipping identities already published."""
+    """Append each row's ``value`` as one unkeyed message, skipping identities already published.
+
+    The local stand-in has one partition; its offsets rise from one call to the next, with gaps.
+    """
     if kafka_options:
         out = df.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         writer = out.write.format("kafka")
@@ -24,13 +28,19 @@ def topic_publish(
         return
     spark = df.sparkSession
     fresh = df.select(*identity, "value")
+    first = 0
     if fs.exists(spark, path):
-        seen = spark.read.parquet(path).select(*identity)
-        fresh = fresh.join(seen, identity, "left_anti")
+        published = spark.read.parquet(path)
+        fresh = fresh.join(published.select(*identity), identity, "left_anti")
+        first = published.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
     envelope = fresh.select(
         *identity,
+        (F.monotonically_increasing_id() + first).alias("offset"),
+        F.lit(0).alias("partition"),
+        F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
     envelope.write.mode("append").parquet(path)

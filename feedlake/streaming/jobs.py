@@ -56,13 +56,27 @@ def relational_rows(judged: DataFrame) -> DataFrame:
     return clean_accepted(judged).select(*RELATIONAL_FIELDS)
 
 
+def merge_by_position(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keyed table after merging cleaned topic records: per pin the latest by time and topic position stays."""
+    stored = table.select(*KEYED_FIELDS, F.struct(
+        F.col("arrival_ts").alias("ts"), F.col("src_partition").alias("part"),
+        F.col("seq").alias("off"), F.lit(-1).alias("pos")).alias("_rank"))
+    new = rows.select(
+        *[c for c in KEYED_FIELDS if c not in ("src_partition", "seq")],
+        F.col("partition").alias("src_partition"), F.col("offset").alias("seq"),
+        F.struct(F.col("arrival_ts").alias("ts"), F.col("partition").alias("part"),
+                 F.col("offset").alias("off"), F.col("pos").alias("pos")).alias("_rank"),
+    )
+    return latest_per_key(stored.unionByName(new), "unique_id", ["_rank"]).select(*KEYED_FIELDS)
+
+
 def archive_rows(fresh: DataFrame) -> DataFrame:
-    """Archive rows for messages: bytes as UTF-8 text under a colon-free name per message."""
+    """Archive rows for messages: bytes as UTF-8 text under a colon-free name per message, with the full timestamp."""
     name = F.concat(utc_stamp("timestamp"), F.lit("-p"), F.col("partition").cast("string"), F.lit("-o"),
                     F.col("offset").cast("string"), F.lit(".json"))
     return fresh.select(
         "partition", "offset", utc_date("timestamp").alias("arrival_date"), name.alias("object_name"),
-        F.col("value").cast("string").alias("value"),
+        F.col("value").cast("string").alias("value"), F.unix_micros("timestamp").alias("arrival_us"),
     )
 
 
@@ -74,11 +88,16 @@ def write_archive_batch(rows: DataFrame, root: str, batch_id: int) -> None:
      .partitionBy("arrival_date", "batch_id").json(root))
 
 
+def read_archive_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The archive with the full arrival time and the micro-batch that wrote each message."""
+    schema = ("partition int, offset bigint, object_name string, value string, arrival_us bigint, "
+              "arrival_date date, batch_id int")
+    rows = spark.read.schema(schema).json(root) if fs.exists(spark, root) else spark.createDataFrame([], schema)
+    return rows.withColumn("arrival_ts", F.timestamp_micros("arrival_us")).drop("arrival_us")
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    schema = "partition int, offset bigint, object_name string, value string, arrival_date date, batch_id int"
-    if not fs.exists(spark, root):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).json(root).select("partition", "offset", "arrival_date", "object_name", "value")
+    return read_archive_batches(spark, root).select("partition", "offset", "arrival_date", "object_name", "value")
 
 
 @dataclass
@@ -130,17 +149,7 @@ class TopicLoad:
     def _upsert_keyed(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         earlier = [v for v in snapshot_versions(spark, self.keyed) if v < batch_id]
         base = read_snapshot(spark, self.keyed, earlier[-1]) if earlier else self.keyed_initial
-        stored = base.select(*KEYED_FIELDS, F.struct(
-            F.col("arrival_ts").alias("ts"), F.col("src_partition").alias("part"),
-            F.col("seq").alias("off"), F.lit(-1).alias("pos")).alias("_rank"))
-        new = rows.select(
-            *[c for c in KEYED_FIELDS if c not in ("src_partition", "seq")],
-            F.col("partition").alias("src_partition"), F.col("offset").alias("seq"),
-            F.struct(F.col("arrival_ts").alias("ts"), F.col("partition").alias("part"),
-                     F.col("offset").alias("off"), F.col("pos").alias("pos")).alias("_rank"),
-        )
-        merged = latest_per_key(stored.unionByName(new), "unique_id", ["_rank"])
-        write_snapshot(merged.select(*KEYED_FIELDS), self.keyed, batch_id)
+        write_snapshot(merge_by_position(base, rows), self.keyed, batch_id)
 
     def _add_counts(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         delta = rows.groupBy(utc_date("arrival_ts").alias("arrival_date"), "category").agg(

@@ -10,7 +10,7 @@ row-group statistics turn into skipped reads.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import fs
@@ -45,6 +45,11 @@ class MessageLedger:
         )
         return distinct.join(seen, MESSAGE_KEY, "left_anti")
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest micro-batch recorded in full; -1 before the first."""
+        names = [n for n in fs.list_names(spark, self.path) if n.startswith("batch_id=")]
+        return max((int(n.split("=")[1]) for n in names if fs.exists(spark, f"{self.path}/{n}/_SUCCESS")), default=-1)
+
     def record(self, fresh: DataFrame, batch_id: int) -> None:
         """Record the identities of this batch's messages (replaced when the batch is replayed)."""
         fresh.select(*MESSAGE_KEY).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
