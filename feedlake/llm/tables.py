@@ -13,11 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs`` itself, after making the session hand rows to Python by the thousand instead of ten thousand.
+    """``docs`` itself, after making the session hand rows to Python by the thousand or 8 MB, whichever comes first.
 
     Texts and pages are long, and a worker holds a batch several times over.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return docs
 
 
