@@ -15,6 +15,7 @@ from feedlake.functions.json import json_flatten
 from feedlake.functions.time import object_arrival_ts, utc_date
 from feedlake.operators.records import judge_records
 
+CASE_SENSITIVE = "spark.sql.caseSensitive"
 OBJECT_KEEP = ["object_key", "arrival_ts", "last_modified"]
 
 
@@ -67,14 +68,38 @@ def judge_objects(objects: DataFrame, include_empty: bool = False) -> DataFrame:
     return judge_records(staged, "body", OBJECT_KEEP + ["body"], include_empty=include_empty)
 
 
+def names_apart(names: list[str]) -> list[str]:
+    """The names with a number behind each that equals an earlier one but for its case."""
+    taken, out = {n.lower() for n in names}, []
+    for at, name in enumerate(names):
+        new, number = name, 2
+        if name.lower() in [n.lower() for n in names[:at]]:
+            while (new := f"{name}_{number}").lower() in taken:
+                number += 1
+            taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def archive_scan(spark: SparkSession, objects: DataFrame, scratch: str) -> DataFrame:
     """Read every archived JSON object as one record with an inferred schema, nested objects
     flattened to dotted column names.
 
     The bodies are landed as JSON Lines (line breaks between JSON tokens become spaces, which leaves
     every valid document unchanged) and read back by Spark's JSON reader, which infers one merged
-    schema over all objects; unparseable bodies surface in ``_corrupt_record``.
+    schema over all objects; unparseable bodies surface in ``_corrupt_record``. Of keys that differ only in case,
+    the second gets ``_2`` behind its name, the third ``_3``; such records are written once more under ``scratch``.
     """
     lines = objects.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"))
-    lines.write.text(scratch)
-    return json_flatten(spark.read.json(scratch))
+    lines.write.text(f"{scratch}/lines")
+    before = spark.conf.get(CASE_SENSITIVE)
+    spark.conf.set(CASE_SENSITIVE, "true")
+    try:
+        records = json_flatten(spark.read.json(f"{scratch}/lines"))
+        names = names_apart(records.columns)
+        if names == records.columns:
+            return records
+        records.toDF(*names).write.parquet(f"{scratch}/records")
+    finally:
+        spark.conf.set(CASE_SENSITIVE, before)
+    return spark.read.parquet(f"{scratch}/records")
