@@ -1,16 +1,18 @@
-"""Scores of texts under a probabilistic suffix tree, beside a smoothed word-count baseline.
+"""Scores of texts under a probabilistic suffix tree of words, beside a smoothed word-count baseline.
 
-The tree predicts the next byte of a text from its longest known context. All grams of the training texts are
-counted by Spark. A context is eligible if it makes up at least ``LEAST_SHARE`` of all places, which bounds the tree
-whatever the size of the corpus; it stays if its next-byte distribution diverges enough from that of the
-next shorter context. Each distribution is smoothed by its parent's.
+The tree predicts the next word of a text from its longest known context of up to ``CONTEXT`` words. A context is
+eligible from ``LEAST_PLACES`` occurrences on, whatever the size of the corpus, and stays if it saves enough bits over
+the next shorter one, each of its places being predicted from the others. So the tree grows with the corpus; it is a
+table that the texts are joined to. Each distribution is smoothed by its parent's, more so the more different words
+follow the context.
 
-To score, the tree becomes an automaton whose state is the longest context. Many stretches of text step through it
-side by side, each after a short run-up that brings it to its true state.
+Below the shortest contexts are the word counts. New words are spelled by a suffix tree of bytes, learned from the
+distinct words. It is small enough for every task: a context of bytes makes up at least ``LEAST_SHARE`` of all places.
+As an automaton whose state is the longest context, it steps through many words side by side.
 
-A token is drawn either by the smoothed word counts or spelled out by the tree. The chance of spelling is
-that of meeting a new word, estimated by the share of words seen once. The counts also give the baseline. Those of
-frequent words, a bounded number, are known to every task; occurrences of the others are joined to the counts.
+The log probability of a word is a sum: that of the word counts, the cost of leaving each context on the way to them,
+and a correction for each longer gram that the tree knows. So every gram has one value, and a text's score adds them up.
+The counts also give the baseline. Those of frequent words, a bounded number, are known to every task.
 """
 
 from __future__ import annotations
@@ -22,17 +24,24 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from feedlake.llm.tables import in_small_batches, kept, read_table
 
-#: Longest context in bytes.
+#: Longest context in words.
+CONTEXT = 2
+#: Occurrences that a context of words needs.
+LEAST_PLACES = 4
+#: Bits that a context of words must save over the next shorter one.
+LEAST_SAVING = 2.0
+#: Longest context in bytes, for spelling.
 DEPTH = 5
-#: A context has at least this share of all places, so there are at most ``DEPTH / LEAST_SHARE`` of them.
+#: A context of bytes has at least this share of all places, so there are at most ``DEPTH / LEAST_SHARE`` of them.
 LEAST_SHARE = 1e-4
-#: Bits that a context must save on the training texts, compared with the next shorter one.
+#: Bits that a context of bytes must save on the distinct words, compared with the next shorter one.
 LEAST_GAIN = 12.0
 #: Weight of the shorter context's distribution, in counts.
 PRIOR = 5.0
@@ -193,10 +202,18 @@ class Automaton:
             state[:running] = self.step[state[:running], symbol]
         return costs
 
+    def spelled(self, words: list[bytes]) -> np.ndarray:
+        """The log10 probability of each word by itself, with its end."""
+        if not words:
+            return np.zeros(0)
+        sequences = [(word and word + b" ") + END for word in words]
+        sizes = np.array([len(s) for s in sequences])
+        return np.add.reduceat(self.costs(sequences), np.cumsum(sizes) - sizes, dtype=np.float64)
+
 
-def train_tree(texts: DataFrame) -> Automaton:
-    """The automaton of the suffix tree over all ``texts``."""
-    grams = kept(count_grams(texts), "grams")
+def train_speller(words: DataFrame) -> Automaton:
+    """The automaton of the suffix tree of bytes over the column ``text`` of ``words``."""
+    grams = kept(count_grams(words), "grams")
     least = LEAST_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
     context = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))  # at most 256 rows for each
     levels = []
@@ -207,26 +224,131 @@ def train_tree(texts: DataFrame) -> Automaton:
     return Automaton.build(levels)
 
 
+class WordKeys(dict):
+    """Maps words to 64-bit keys, the same as Spark's ``xxhash64``."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        self[word] = key = xxhash.xxh64_intdigest(word, 42)
+        return key
+
+
+def word_grams(texts: list[str | None], keys: WordKeys) -> Iterator[tuple[np.ndarray, ...]]:
+    """For 1, 2, ... words of context: the text's number and the keys of context, shorter gram and gram at each place.
+
+    The empty word stands before and after each text. A gram's key is made of those of its context and the shorter gram.
+    """
+    found = [[b"", *words_of(text), b""] for text in texts]
+    sizes = np.array([len(words) for words in found], int)
+    of = np.repeat(np.arange(len(found)), sizes)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    gram = np.array([keys[word] for words in found for word in words], np.uint64)
+    for depth in range(1, CONTEXT + 1):
+        context, shorter = np.roll(gram, 1), gram
+        gram = context * np.uint64(0x9E3779B97F4A7C15) + shorter
+        gram = (gram ^ gram >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        gram ^= gram >> np.uint64(29)
+        real = place >= depth
+        yield of[real], *(part[real].view(np.int64) for part in (context, shorter, gram))
+
+
+def count_word_grams(texts: DataFrame) -> DataFrame:
+    """``depth, context, shorter, gram, n`` over all texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = WordKeys()
+        for batch in batches:
+            for depth, (_, context, shorter, gram) in enumerate(word_grams(batch["text"].tolist(), keys), 1):
+                own, first, n = np.unique(gram, return_index=True, return_counts=True)
+                yield pd.DataFrame({"depth": depth, "context": context[first], "shorter": shorter[first], "gram": own, "n": n})
+
+    names = ["depth", "context", "shorter", "gram"]
+    return texts.select("text").mapInPandas(count, "depth int, context long, shorter long, gram long, n long").groupBy(
+        *names).agg(F.sum("n").alias("n"))
+
+
+def train_contexts(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The suffix tree of words as ``gram, value``; a gram that is also a context has two rows.
+
+    ``roots`` has the probability ``chance`` of each word (``gram``) without context.
+    """
+    counted, shorter, values = kept(count_word_grams(texts), "word-grams"), roots.select("gram", "chance"), []
+    for depth in range(1, CONTEXT + 1):
+        grams = counted.where(F.col("depth") == depth).join(
+            shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("below")), "shorter")
+        grams = kept(grams.select("context", "gram", "n", "below"), "grams-below")
+        contexts = grams.groupBy("context").agg(F.sum("n").alias("places"), F.count("*").alias("followers")).where(
+            F.col("places") >= LEAST_PLACES)
+        # One place is left out: its word may then be no follower any more.
+        others = F.col("followers") - (F.col("n") == 1).cast("int")
+        saved = F.col("n") * F.log2(((F.col("n") - 1) / F.col("below") + others) / (F.col("places") - 1 + others))
+        contexts = kept(grams.join(contexts, "context").groupBy("context", "places", "followers").agg(
+            F.sum(saved).alias("saved")).where(F.col("saved") >= LEAST_SAVING), "contexts")
+        leave = F.col("followers") / (F.col("places") + F.col("followers"))
+        chance = F.col("n") / (F.col("places") + F.col("followers")) + leave * F.col("below")
+        grams = kept(grams.join(contexts, "context", "left").select(
+            "gram", F.coalesce(chance, "below").alias("chance"), F.log10(chance / leave / F.col("below")).alias("value")), "chances")
+        values += [contexts.select(F.col("context").alias("gram"), F.log10(leave).alias("value")),
+                   grams.where("value is not null").select("gram", "value")]
+        shorter = grams
+    tree = values[0]
+    for part in values[1:]:
+        tree = tree.unionAll(part)
+    return kept(tree, "tree")
+
+
+def context_scores(docs: DataFrame, tree: DataFrame) -> DataFrame:
+    """``row, score``: what contexts add to the score of each text of ``docs`` (``row, text``), besides single words."""
+
+    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = WordKeys()
+        for batch in batches:
+            row = batch["row"].to_numpy()
+            for of, _, _, gram in word_grams(batch["text"].tolist(), keys):
+                yield pd.DataFrame({"row": row[of], "gram": gram})
+
+    found = docs.select("row", "text").mapInPandas(occurrences, "row long, gram long")
+    return found.join(tree, "gram").groupBy("row").agg(F.sum("value").alias("score"))
+
+
 def scored(docs: DataFrame, held_out=None) -> DataFrame:
     """Return ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     ``held_out`` is a boolean column; rows where it is true are scored but not learned from. Tokens are the words
     and one end. ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens, with the training
-    count ``c``, all training tokens ``N`` and distinct ones ``V``; ``score`` is the log10 probability by the suffix tree
-    and the word counts. Null texts count as empty. An empty table gives an empty result; columns other than ``doc_id`` and ``text``
+    count ``c``, all training tokens ``N`` and distinct ones ``V``; ``score`` is the log10 probability by the suffix tree.
+    Null texts count as empty. An empty table gives an empty result; columns other than ``doc_id`` and ``text``
     are ignored.
     """
     spark = in_small_batches(docs).sparkSession
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     training = docs.where(~held_out).select("text")
-    tree = spark.sparkContext.broadcast(train_tree(training))
     counts = kept(count_words(training), "words")
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     new = (once + 1) / (tokens + 2)
     unit = 1 / (tokens + 0.5 * (distinct + 1))
-    often = counts.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toArrow()
-    frequent = spark.sparkContext.broadcast(dict(zip(often["word"].to_pylist(), often["n"].to_pylist())))
-    fields = {"row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "word": pa.binary(), "spelled": pa.float32(),
+    speller = spark.sparkContext.broadcast(train_speller(counts.select(F.col("word").cast("string").alias("text"))))
+
+    def chance(n: Column) -> Column:
+        """The probability of a word without context: drawn from the counts, or spelled as a new one."""
+        return (1 - new) * (n + 0.5) * unit + new * F.pow(F.lit(10.0), "spelled")
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(spelled=speller.value.spelled(batch["word"].tolist()))
+
+    roots = counts.mapInPandas(spell, "word binary, n long, spelled double").select(
+        "word", "n", F.xxhash64("word").alias("gram"), chance(F.col("n")).alias("chance"))
+    roots = kept(roots, "roots")
+    tree = train_contexts(training, roots)
+    # A word is also the shortest context of the next one; the end of a text stands for its beginning.
+    known = kept(roots.join(tree, "gram", "left").select(
+        "word", "n", (F.log10("chance") + F.coalesce("value", F.lit(0.0))).alias("own")), "known-words")
+    often = known.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toArrow()
+    frequent = spark.sparkContext.broadcast(
+        dict(zip(often["word"].to_pylist(), zip(often["n"].to_pylist(), often["own"].to_pylist()))))
+    fields = {"row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "word": pa.binary(), "spelled": pa.float64(),
               "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
 
     def rows_of(**columns: pa.Array) -> pa.RecordBatch:
@@ -236,46 +358,44 @@ def scored(docs: DataFrame, held_out=None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each occurrence of a word that is not frequent."""
-        count_of, automaton = frequent.value, tree.value
+        values_of = frequent.value
         for batch in batches:
-            at = 0
-            for sequences in pieces(text.as_py() for text in batch["text"]):
-                own = batch.slice(at, len(sequences))
-                at += len(sequences)
-                words, starts = [], []
-                for sequence in sequences:
-                    starts.append(len(words))
-                    words += sequence.split()
-                    words.append(b"")
-                ends = np.cumsum([len(word) + 1 for word in words])
-                spelled = np.add.reduceat(automaton.costs(sequences), ends - [len(word) + 1 for word in words], dtype=np.float64)
-                n = np.array([count_of.get(word, 0) for word in words], np.float64)
-                often = n > 0
-                sums = lambda values: np.add.reduceat(np.where(often, values, 0), starts)
-                # A word with a space is in no text, so the join below finds no count for it.
-                yield rows_of(
-                    row=own["row"], doc_id=own["doc_id"], held_out=own["held_out"],
-                    word=pa.array([b" %d" % key for key in own["row"].to_pylist()], pa.binary()),
-                    n_tokens=pa.array(np.diff([*starts, len(words)])), n_known=pa.array(sums(1)),
-                    base=pa.array(sums(np.log10((n + 0.5) * unit))),
-                    score=pa.array(sums(np.log10((1 - new) * (n + 0.5) * unit + new * 10**spelled))))
-                rare = np.flatnonzero(~often)
-                text = np.searchsorted(starts, rare, side="right") - 1
-                yield rows_of(row=own["row"].take(pa.array(text)), word=pa.array([words[i] for i in rare], pa.binary()),
-                              spelled=pa.array(spelled[rare].astype(np.float32)))
-
-    # A row number keeps rows with the same id, or none, apart.
-    parts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), held_out.alias("held_out"), "text",
-    ).mapInArrow(score, "row long, doc_id long, held_out boolean, word binary, spelled float, n_tokens long, n_known long, base double, score double")
+            if not len(batch):
+                continue
+            words, starts = [], []
+            for text in batch["text"]:
+                starts.append(len(words))
+                words += words_of(text.as_py())
+                words.append(b"")
+            n, own = np.array([values_of.get(word, (0, 0.0)) for word in words], np.float64).T
+            often = n > 0
+            sums = lambda values: np.add.reduceat(np.where(often, values, 0), starts)
+            # A word with a space is in no text, so the join below finds no count for it.
+            yield rows_of(
+                row=batch["row"], doc_id=batch["doc_id"], held_out=batch["held_out"],
+                word=pa.array([b" %d" % key for key in batch["row"].to_pylist()], pa.binary()),
+                n_tokens=pa.array(np.diff([*starts, len(words)])), n_known=pa.array(sums(1)),
+                base=pa.array(sums(np.log10((n + 0.5) * unit))), score=pa.array(sums(own)))
+            rare = np.flatnonzero(~often)
+            text = np.searchsorted(starts, rare, side="right") - 1
+            others = [words[i] for i in rare]
+            yield rows_of(row=batch["row"].take(pa.array(text)), word=pa.array(others, pa.binary()),
+                          spelled=pa.array(speller.value.spelled(others)))
+
+    # A row number keeps rows with the same id, or none, apart. It is written, as two passes must agree on it.
+    numbered = kept(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), held_out.alias("held_out"), "text"), "numbered")
+    parts = numbered.mapInArrow(
+        score, "row long, doc_id long, held_out boolean, word binary, spelled double, n_tokens long, n_known long, base double, score double")
     rare, n = F.col("spelled").isNotNull(), F.coalesce("n", F.lit(0))
-    base = F.when(rare, F.log10((n + 0.5) * unit)).otherwise(F.col("base"))
-    own = F.log10((1 - new) * (n + 0.5) * unit + new * F.pow(F.lit(10.0), "spelled"))
-    return parts.join(counts, "word", "left").groupBy("row").agg(
+    parts = parts.join(known, "word", "left").select(
+        "row", "doc_id", "held_out", "n_tokens", F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
+        F.when(rare, F.log10((n + 0.5) * unit)).otherwise(F.col("base")).alias("base"),
+        F.when(rare, F.coalesce("own", F.log10(chance(F.lit(0))))).otherwise(F.col("score")).alias("score"))
+    return parts.unionByName(context_scores(numbered, tree), allowMissingColumns=True).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"), F.sum(base).alias("base_score"),
-        F.sum(F.when(rare, own).otherwise(F.col("score"))).alias("score")).drop("row")
+        F.sum("n_known").alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

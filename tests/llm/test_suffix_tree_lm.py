@@ -29,19 +29,50 @@ def plain_tree(texts):
     return chance, stay
 
 
-def plain_score(tree, counts, text):
-    """Every token is drawn from the counts or spelled out with its closing byte."""
-    chance, stay = tree
+def plain_scores(training):
+    """A function that scores a text: the tree of words, counted and weighed context by context."""
+    split = lambda text: [w.decode() for w in lm.words_of(text)] + [""]
+    counts = Counter(w for text in training for w in split(text))
+    chance, stay = plain_tree([w for w in counts])
     new = (sum(n == 1 for n in counts.values()) + 1) / (counts.total() + 2)
-    padded, total = b"\n" * lm.DEPTH + b"".join(w + b" " for w in lm.words_of(text)) + b"\n", 0.0
-    tokens, spelled = [w.decode() for w in lm.words_of(text)] + [None], 0.0
-    for at in range(lm.DEPTH, len(padded)):
-        context = next(padded[i:at] for i in range(at - lm.DEPTH, at + 1) if padded[i:at] in stay)
-        spelled += math.log10(chance[context][padded[at]])
-        if padded[at] in b" \n":
-            total += math.log10((1 - new) * (counts[tokens.pop(0)] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1)) + new * 10**spelled)
-            spelled = 0.0
-    return total
+
+    def root(word):
+        padded, spelled = b"\n" * lm.DEPTH + (word + " " if word else "").encode() + b"\n", 1.0
+        for at in range(lm.DEPTH, len(padded)):
+            spelled *= chance[next(padded[i:at] for i in range(at - lm.DEPTH, at + 1) if padded[i:at] in stay)][padded[at]]
+        return (1 - new) * (counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1)) + new * spelled
+
+    following = {}
+    for text in training:
+        words = ["", *split(text)]
+        for at in range(1, len(words)):
+            for depth in range(1, min(at, lm.CONTEXT) + 1):
+                following.setdefault(tuple(words[at - depth:at]), Counter())[words[at]] += 1
+    kept = {}
+
+    def likely(context, word):
+        if not context:
+            return root(word)
+        below = likely(context[1:], word)
+        if context not in kept:
+            return below
+        own = kept[context]
+        return (own[word] + len(own) * below) / (own.total() + len(own))
+
+    for context in sorted(following, key=len):
+        own, saved = following[context], 0.0
+        if own.total() >= lm.LEAST_PLACES:
+            for word, n in own.items():
+                others, below = len(own) - (n == 1), likely(context[1:], word)
+                saved += n * math.log2((n - 1 + others * below) / (own.total() - 1 + others) / below)
+            if saved >= lm.LEAST_SAVING:
+                kept[context] = own
+
+    def score(text):
+        words = ["", *split(text)]
+        return sum(math.log10(likely(tuple(words[max(0, at - lm.CONTEXT):at]), words[at])) for at in range(1, len(words)))
+
+    return counts, kept, score
 
 
 @pytest.fixture(scope="module")
@@ -59,17 +90,17 @@ def test_scores_match_a_plain_tree(spark, texts, monkeypatch):
     rows = {r.doc_id: r for r in out}
     assert len(out) == len(texts) + 1
     training = [t for i, t in enumerate(texts) if i % 4 != 1] + ["the end"]
-    counts = Counter(w for t in training for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("NEW", "new").replace("W", "w")), None])
-    tree = plain_tree(training)
-    assert any(len(c) > 1 for c in tree[1])
+    counts = Counter(w for t in training for w in [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("NEW", "new").replace("W", "w")), ""])
+    plain_counts, contexts, score = plain_scores(training)
+    assert plain_counts == counts and {len(c) for c in contexts} == {1, 2}
     for i, text in enumerate(texts):
-        tokens = [w.decode() for w in lm.words_of(text)] + [None]
+        tokens = [w.decode() for w in lm.words_of(text)] + [""]
         r = rows[i]
         assert r.held_out == (i % 4 == 1) and r.train_tokens == counts.total()
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
         base = sum(math.log10((counts[t] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for t in tokens)
         assert math.isclose(r.base_score, base, rel_tol=1e-9, abs_tol=1e-9)
-        assert math.isclose(r.score, plain_score(tree, counts, text), rel_tol=1e-5)
+        assert math.isclose(r.score, score(text), rel_tol=1e-5)
     assert lm.scored(docs.limit(0)).count() == 0
 
 
