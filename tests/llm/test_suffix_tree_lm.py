@@ -109,6 +109,18 @@ def test_tree_beats_word_counts_on_held_out_documents(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_word_order_counts_however_rare_the_words_are(spark):
+    rng = random.Random(5)
+    filler = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(1_000)) for _ in range(80)]
+    # Six places among 80,000.
+    texts = filler + ["w1 the quick brown fox w2"] * 6 + ["the quick brown fox", "fox brown quick the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in lm.scored(docs, lm.F.col("doc_id") >= len(texts) - 2).where("held_out").collect()}
+    right, wrong = rows[len(texts) - 2], rows[len(texts) - 1]
+    assert math.isclose(right.base_score, wrong.base_score)
+    assert right.score > wrong.score + 6
+
+
 def test_every_next_byte_shares_one_distribution():
     tree = lm.Automaton.build([(np.array([97, 98]), np.array([3, 1]))])
     assert math.isclose(sum(10.0 ** tree.cost[0, tree.symbols]), 1, rel_tol=1e-5)
