@@ -3,8 +3,8 @@
 A host fills templates, so its pages share a structure. Their streams of tags are aligned one after the other into
 a regular expression without alternatives: what only some pages have becomes optional, what follows itself becomes
 a repeated group, and text becomes a slot. Every slot remembers how much text it held. The wrapper's main part is the
-innermost element around most of the text that is not navigation, advertising, comments or the like; from every
-page of the host the text of that part is taken.
+article, or else the innermost element around all of the text that is not navigation, advertising, comments or the
+like; from every page of the host the text of that part is taken.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ ENDS_PARAGRAPH = (BLOCKS | set("div article section main nav aside header footer
 #: An element in the key ends an open one of the same list, if its own parent list is not opened in between.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
+ARTICLES = {"article", "main"}
 ASIDE_ELEMENTS = set("nav aside footer form button select dialog menu head".split())
 #: Words in a class, id or role that mark what is not the article.
 ASIDE_WORDS = set((
     "ad ads advert advertisement advertising banner promo promotion sponsor sponsored cookie cookies consent notice notices alert popup modal "
     "sidebar side widget menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments reply replies "
     "disqus share sharing social related recommended newsletter subscribe subscription login signup search pagination toolbar").split())
-#: The part of all eligible text that an element must hold for the search to go on inside it.
+#: The part of all eligible text that an article must hold to be the main part.
 MAJORITY = 0.8
 
 
@@ -164,14 +165,21 @@ class Part:
         whole = f"<{name}>{inside}</{name.split('.')[0]}>" if name else inside
         return f"({whole})" + ("*" if self.many and self.maybe else "+" if self.many else "?") if self.many or self.maybe else whole
 
+    def has_article(self) -> bool:
+        """Whether this is or contains an article or main element that its class does not mark as something else."""
+        name, *words = self.key.split(".")
+        return name in ARTICLES and ASIDE_WORDS.isdisjoint(words) or any(p.has_article() for p in self.parts)
+
     def main(self) -> list[str]:
-        """Keys from here down to the innermost element around most of the text."""
+        """Keys from here down to the innermost element around all of the text, or of the article's if there is one."""
         here, path = self, []
         while True:
             inner = [p for part in here.parts for p in ([part] if part.key else part.parts)]
             best = max(inner, key=lambda p: p.chars, default=None)
-            if best is None or best.many or best.chars < MAJORITY * here.chars or not best.chars \
-                    or best.key.split(".")[0] in BLOCKS:
+            if best is None or best.many or not best.chars or best.key.split(".")[0] in BLOCKS:
+                return path
+            outside = best.has_article() and not any(key.split(".")[0] in ARTICLES for key in path)
+            if best.chars < (MAJORITY * here.chars if outside else here.chars):
                 return path
             here = best
             path.append(best.key)

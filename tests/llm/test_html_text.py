@@ -18,6 +18,12 @@ def test_alignment_yields_optional_and_repeated_groups():
     assert first.main() == ["html", "body", "article"]
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_headings_beside_the_content_stay(outer):
+    source = f"<body><{outer}><h1>Title</h1><p>Lead.</p><div class=content><p>{'word ' * 50}</p></div></{outer}></body>"
+    assert main_text(source, structure(source).main()).startswith("Title\nLead.\nword")
+
+
 def test_pairs_of_elements_are_repeated_groups():
     found = structure("<dl>" + "<dt>a</dt><dd>b</dd>" * 4 + "</dl>")
     assert found.expression() == "<dl>(<dt>#</dt><dd>#</dd>)+</dl>"
