@@ -51,17 +51,27 @@ def words_of(attributes: str) -> list[str]:
     return re.findall(r"[a-z]+", found.lower())
 
 
-def is_aside(name: str, words: list[str], path: list[str]) -> bool:
-    """Whether an element is something other than the article; an article may have a header of its own."""
+def aside_mark(name: str, words: list[str], path: list[str]) -> str:
+    """``-`` for an element that is something other than the article, ``~`` if only its class says so, or nothing.
+
+    An article may have a header of its own.
+    """
     if name == "header":
-        return not any(key.split(".")[0] in ("article", "main") for key in path)
-    return name in ASIDE_ELEMENTS or (name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words))
+        return "" if any(key.split(".")[0] in ARTICLES for key in path) else "-"
+    if name in ASIDE_ELEMENTS:
+        return "-"
+    return "~" if name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words) else ""
+
+
+def eligible(path: list[str], layout: list[list[str]]) -> bool:
+    """Whether text at ``path`` may be the article's. ``layout`` has the paths of elements marked ``~`` that hold it."""
+    return not any(key[0] == "-" or key[0] == "~" and path[:i] not in layout for i, key in enumerate(path, 1))
 
 
 def stream(page: str) -> Iterator[tuple[str, list[str], str]]:
     """Yield ``open``, ``close`` or ``text`` with the keys of all open structural elements, and the data.
 
-    A key is an element's name and the words of its class. Keys of what is not the article start with ``-``.
+    A key is an element's name and the words of its class. Keys of what is not the article start with ``-`` or ``~``.
     Elements left open are closed where their parent ends or a sibling begins.
     """
     names: list[str] = []
@@ -97,9 +107,9 @@ def stream(page: str) -> Iterator[tuple[str, list[str], str]]:
             elif names[i] in LISTS:
                 break
         words = words_of(token[4]) if token[4] else []
-        aside = is_aside(name, words, path)
+        mark = aside_mark(name, words, path)
         names.append(name)
-        path.append("-" * aside + ".".join([name, *words]))
+        path.append(mark + ".".join([name, *words]))
         yield "open", path, name
     if at < len(page):
         yield "text", path, page[at:]
@@ -112,7 +122,7 @@ class Part:
     key: str
     many: bool = False
     maybe: bool = False
-    chars: int = 0  # eligible text inside, over all pages
+    chars: int = 0  # text inside that may be the article's, over all pages
     parts: list[Part] = field(default_factory=list)
 
     def align(self, other: Part) -> None:
@@ -160,8 +170,8 @@ class Part:
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tags, with ``#`` for text."""
-        inside = "".join(p.expression() for p in self.parts) + "#" * (self.chars > 0 and not self.parts)
-        name = self.key.lstrip("-")
+        inside = "".join(p.expression() for p in self.parts) + "#" * (self.chars > 0 and not self.parts and self.key[:1] != "~")
+        name = self.key.lstrip("-~")
         whole = f"<{name}>{inside}</{name.split('.')[0]}>" if name else inside
         return f"({whole})" + ("*" if self.many and self.maybe else "+" if self.many else "?") if self.many or self.maybe else whole
 
@@ -170,8 +180,31 @@ class Part:
         name, *words = self.key.split(".")
         return name in ARTICLES and ASIDE_WORDS.isdisjoint(words) or any(p.has_article() for p in self.parts)
 
+    def layout(self) -> list[list[str]]:
+        """Paths of elements that surround the article though their class names something else; the others lose their text.
+
+        Such an element contains an article or, where the host has none, most of its text.
+        """
+        found, most = [], float("inf") if self.has_article() else self.chars / 2
+
+        def settle(part: Part, path: list[str]) -> int:
+            """Returns how much text the part has lost."""
+            own = path + [part.key] if part.key else path
+            if part.key[:1] == "~":
+                if part.chars <= most and not part.has_article():
+                    lost, part.chars, part.parts = part.chars, 0, []
+                    return lost
+                found.append(own)
+            lost = sum(settle(inner, own) for inner in part.parts)
+            part.chars -= lost
+            return lost
+
+        settle(self, [])
+        return found
+
     def main(self) -> list[str]:
         """Keys from here down to the innermost element around all of the text, or of the article's if there is one."""
+        self.layout()  # leaves only text that may be the article's
         here, path = self, []
         while True:
             inner = [p for part in here.parts for p in ([part] if part.key else part.parts)]
@@ -201,7 +234,7 @@ def structure(page: str) -> Part:
         if kind == "open" and len(stack) <= len(path):
             stack[-1].parts.append(Part(path[-1]))
             stack.append(stack[-1].parts[-1])
-        elif kind == "text" and not any(key[0] == "-" for key in path):
+        elif kind == "text" and not any(key[0] == "-" for key in path):  # layout() judges the other mark
             size = len(data.strip())
             for part in stack:
                 part.chars += size
@@ -215,13 +248,13 @@ def structure(page: str) -> Part:
     return root
 
 
-def main_text(page: str | None, main: list[str]) -> str:
-    """Blocks of text inside the path ``main``, or in the whole page if it has no such part."""
+def main_text(page: str | None, main: list[str], layout: list[list[str]] = []) -> str:
+    """Blocks of text inside the path ``main``, or in the whole page if it has no such part; see ``eligible``."""
     blocks, inside, everything = [[]], [], []
     for kind, path, data in stream(page or ""):
         if kind != "text":
             blocks.append([])
-        elif not any(key[0] == "-" for key in path):
+        elif eligible(path, layout):
             if not blocks[-1]:
                 (inside if path[:len(main)] == main else everything).append(blocks[-1])
             blocks[-1].append(html.unescape(data))
@@ -230,7 +263,7 @@ def main_text(page: str | None, main: list[str]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, main, wrapper`` for every host of ``pages`` (``host, html``).
+    """``host, main, wrapper`` for every host of ``pages`` (``host, html``); ``main`` has the last arguments of ``main_text``.
 
     Each task aligns the pages that it reads, so a host of very many pages sends one row for each task.
     """
@@ -256,7 +289,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         first, *others = (Part.load(json.loads(p)) for p in sorted(parts["part"]))
         for other in others:
             first.align(other)
-        return pd.DataFrame({"host": [host[0]], "main": [json.dumps(first.main())], "wrapper": [first.expression()]})
+        expression, layout = first.expression(), first.layout()
+        return pd.DataFrame({"host": [host[0]], "main": [json.dumps([first.main(), layout])], "wrapper": [expression]})
 
     aligned = pages.where("html is not null").mapInPandas(align, "host string, part string")
     return aligned.groupBy("host").applyInPandas(join, "host string, main string, wrapper string")
@@ -274,7 +308,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def extract(found: pd.Series, mains: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, json.loads(main or "[]")) for page, main in zip(found, mains)], dtype=object)
+        return pd.Series([main_text(page, *json.loads(main or "[[]]")) for page, main in zip(found, mains)], dtype=object)
 
     texts = hosted.join(wrappers, "host", "left").select("page_id", "url", extract("html", "main").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

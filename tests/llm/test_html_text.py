@@ -24,6 +24,16 @@ def test_headings_beside_the_content_stay(outer):
     assert main_text(source, structure(source).main()).startswith("Title\nLead.\nword")
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<div class='content has-sidebar'><article><p>Story</p></article><div class=sidebar><p>Links</p></div></div>", "Story"),
+    ("<div id=page-with-comments><h1>Title</h1><p>A longer story.</p><div class=comments><p>First!</p></div></div>", "Title\nA longer story."),
+    ("<article><p>Story</p></article><div id=comments><article class=comment><p>A comment longer than it</p></article></div>", "Story"),
+])
+def test_layout_around_the_article_is_no_aside(spark, source, text):
+    pages = spark.createDataFrame([(1, "https://a.example.com/1", f"<body>{source}</body>")], "page_id long, url string, html string")
+    assert page_texts(pages).first().text == text
+
+
 def test_pairs_of_elements_are_repeated_groups():
     found = structure("<dl>" + "<dt>a</dt><dd>b</dd>" * 4 + "</dl>")
     assert found.expression() == "<dl>(<dt>#</dt><dd>#</dd>)+</dl>"
