@@ -25,6 +25,8 @@ from feedlake.llm.tables import kept, read_table
 TRAINING_VECTORS = 20_000
 CODES = 64
 SHARD_SIZE = 16_000
+#: Queries that a task ranks against a shard, about.
+BLOCK_SIZE = 8_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -126,14 +128,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0
     first, parts = pack(sizes)
     wanted = max(least, int(share * sizes.sum()))
 
+    asked = usable(queries).where(F.size("embedding") == width).dropDuplicates(["vec_id"])
+    blocks = -(-asked.count() // BLOCK_SIZE)
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             cell = batch["cell"].to_numpy()
-            yield batch.assign(shard=first[cell] + batch["vec_id"].to_numpy() % parts[cell])
+            placed = batch.assign(shard=first[cell] + batch["vec_id"].to_numpy() % parts[cell])
+            for block in range(blocks):
+                yield placed.assign(block=block)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for query, vector in zip(batch["vec_id"], batch["embedding"]):
+            for query, vector, block in zip(batch["vec_id"], batch["embedding"], batch["block"]):
                 x = unit(np.array([vector]))
                 visited = np.array(traverse(squared(x[:, :half], books[0])[0], squared(x[:, half:], books[1])[0], sizes, wanted))
                 of = np.repeat(visited, parts[visited])
@@ -141,7 +148,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0
                 shards = np.unique(shard)
                 yield pd.DataFrame({
                     "query_id": query, "vector": [vector] * len(shards), "cells": [of[shard == s] for s in shards],
-                    "shard": shards})
+                    "shard": shards, "block": block})
 
     def rank(key: tuple, entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -157,10 +164,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0
                 found += zip([query] * len(best), ids[rows[best]].tolist(), score[best].tolist())
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    shards = entries.mapInPandas(place, "vec_id long, embedding array<double>, cell int, shard long")
-    asked = usable(queries).where(F.size("embedding") == width).dropDuplicates(["vec_id"]).mapInPandas(
-        walk, "query_id long, vector array<double>, cells array<int>, shard long")
-    ranked = shards.groupBy("shard").cogroup(asked.groupBy("shard")).applyInPandas(
+    shards = entries.mapInPandas(place, "vec_id long, embedding array<double>, cell int, shard long, block long")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))).mapInPandas(
+        walk, "query_id long, vector array<double>, cells array<int>, shard long, block long")
+    ranked = shards.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(
         rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

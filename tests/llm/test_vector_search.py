@@ -38,6 +38,16 @@ def test_recall_and_scores(spark, monkeypatch, share, least):
     assert right >= 0.9 * 150
 
 
+def test_queries_are_ranked_in_blocks(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(300, 8))
+    table = frame(spark, enumerate(x))
+    whole = vector_search.nearest(table, table).collect()
+    monkeypatch.setattr(vector_search, "BLOCK_SIZE", 40)
+    found = vector_search.nearest(table, table)
+    assert "FlatMapCoGroupsInPandas [shard" in (plan := found._jdf.queryExecution().toString()) and "block" in plan
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 1500
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1, 0]), (1, [2, 0]), (1, [2, 0]), (2, None), (3, [0, 0]), (4, [1, None]), (5, [float("nan"), 1]),
             (6, [float("inf"), 1]), (7, [1, 1]), (8, []), (9, [1, 2, 3]), (None, [1, 0]), (50, [0, 0])]
