@@ -119,18 +119,17 @@ class Encoder(dict):
     def pieces(self, text: str) -> Iterator[list[str]]:
         """The pre-tokens in lists of bounded length.
 
-        A long text is cut anywhere and matched again from its last pre-token on, the only one that the cut
-        can have changed. The pattern matches every character, so lengths add up to positions.
+        A long text is cut anywhere and matched again from its last two pre-tokens on, the only ones that the cut
+        can have changed: inside a contraction it leaves an apostrophe and a letter. The pattern matches every character, so lengths add up to positions.
         """
         at, size = 0, CHUNK
         while len(text) - at > size:
             found = self.split.findall(text, at, at + size)
-            if len(found) == 1:
+            if len(found) <= 2:
                 size *= 2
                 continue
-            last = found.pop()
-            yield found
-            at, size = at + size - len(last), CHUNK
+            yield found[:-2]
+            at, size = at + size - len(found[-2]) - len(found[-1]), CHUNK
         yield self.split.findall(text, at)
 
     def encode(self, text: str | None) -> bytes:

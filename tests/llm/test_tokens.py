@@ -35,6 +35,14 @@ def test_ids_match_the_library(encoder, monkeypatch):
             assert encoder.decode(ids) == (text or "").encode()
 
 
+def test_a_cut_inside_a_contraction_changes_nothing(encoder, monkeypatch):
+    text = "they're sure we've said you'll see what's  left ''re"
+    whole = encoder.split.findall(text)
+    for size in range(1, len(text)):
+        monkeypatch.setattr(byte_bpe, "CHUNK", size)
+        assert [piece for part in encoder.pieces(text) for piece in part] == whole
+
+
 def test_perfect_hash_is_minimal(encoder):
     assert sorted(map(encoder.table.find, encoder.ranks)) == list(range(len(encoder.ranks)))
     assert encoder.table.find(b"not a word of the vocabulary") == -1
