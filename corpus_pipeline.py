@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm.byte_bpe import encode_corpus
 from feedlake.llm.language_id import keep_texts_in_a_language
-from feedlake.llm.mixing import repeat_to_weights
+from feedlake.llm.mixing import in_training_order, repeat_in_order
 from feedlake.llm.personal_data import redact_texts
 from feedlake.llm.simhash import keep_one_of_each_group
 from feedlake.llm.tables import kept, read_table
 
+
+def encode_in_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Encode the mixed texts in training order; reading files deals them to tasks by size."""
+    return encode_corpus(spark, in_training_order(docs), folder)
+
+
 #: Each stage takes (spark, docs, table folder) and works on all that the stage before it returned.
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language", keep_texts_in_a_language),
     ("near duplicates", keep_one_of_each_group),
     ("personal data", redact_texts),
-    ("mixing", repeat_to_weights),
-    ("encoding", encode_corpus),
+    ("mixing", repeat_in_order),
+    ("encoding", encode_in_order),
 ]
 
 

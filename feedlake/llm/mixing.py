@@ -142,7 +142,23 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixture(read_table(spark, folder, "documents"))
 
 
-def repeat_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents so that their sources reach the target weights; each stays at least once."""
+def in_training_order(docs: DataFrame) -> DataFrame:
+    """``docs`` by ``mix_block`` and ``mix_place``, so that files written from it have that order, one after the other."""
+    return docs.repartitionByRange("mix_block", "mix_place").sortWithinPartitions("mix_block", "mix_place")
+
+
+def repeat_in_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat documents so that their sources reach the target weights; each stays at least once.
+
+    The rows are in training order, which the added columns ``mix_block`` and ``mix_place`` also tell; columns of
+    those names in ``docs`` are replaced.
+    """
+    docs = docs.drop("mix_block", "mix_place")
     used = with_copies(docs, target_entropy=0.95, most_repeats=2.0, seed=7)
-    return used.withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    return in_training_order(used.withColumn("_copy", F.explode("_copies")).select(
+        *docs.columns, F.col("_copy.block").alias("mix_block"), F.col("_copy.place").alias("mix_place")))
+
+
+def repeat_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """As ``repeat_in_order``, with the columns of ``docs`` only."""
+    return repeat_in_order(spark, docs, folder).select(*docs.columns)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from feedlake.llm import language_id, mixing
 
 #: Syllables of four made-up languages; the first two and the last two share most of theirs.
@@ -83,6 +84,18 @@ def test_mixture_uses_all_and_meets_the_weights(spark, monkeypatch):
     assert stage.columns == docs.columns and stage.count() >= len(rows)
 
 
+def test_written_files_keep_the_training_order(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 500)
+    docs = spark.createDataFrame([(i, "some words " * (i % 7 + 1), "ab"[i % 5 == 0]) for i in range(400)], "doc_id long, text string, source string")
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        path = str(tmp_path / name)
+        stage(spark, docs, "").write.parquet(path)
+        docs = spark.read.parquet(path)
+        rows = [row for file in sorted((tmp_path / name).glob("*.parquet")) for row in spark.read.parquet(str(file)).collect()]
+        order = [(r.mix_block, r.mix_place) for r in rows]
+        assert order == sorted(order) and len({b for b, _ in order}) > 3 and {r.doc_id for r in rows} == set(range(400))
+
+
 def test_mixture_of_odd_rows(spark):
     schema = "doc_id long, text string, source string, epochs int"
     assert mixing.mixture(spark.createDataFrame([], schema)).count() == 0
