@@ -49,15 +49,15 @@ def with_places(leaves: DataFrame, order: list[str]) -> DataFrame:
     return ranged.join(parts, ["tree", "part"]).withColumn("place", F.col("number") + F.col("shift")).drop("part", "number", "shift")
 
 
-def hash_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Hash neighbouring nodes of one level upwards, until a single one is left of them or of their tree.
+def hash_block(block: pd.DataFrame, levels: int) -> pd.DataFrame:
+    """Hash neighbouring nodes of one level ``levels`` times upwards, or until a single one is left of their tree.
 
-    Returns the sibling of every node below that one (empty if it has none), and that one's digest.
+    Returns the sibling of every node below the last level (empty if it has none), and the digest of the one left there.
     """
     block = block.sort_values("place")
     tree, size, level, place = block.iloc[0][["tree", "size", "level", "place"]]
     digests, found = block["digest"].tolist(), []
-    for _ in range(BLOCK_LEVELS):
+    for _ in range(levels):
         if size <= 1 << level:
             break
         siblings = [digests[i ^ 1] if i ^ 1 < len(digests) else b"" for i in range(len(digests))]
@@ -73,12 +73,12 @@ def grow(leaves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """All nodes below the roots with their siblings, the roots as ``tree, root``, and the height of the highest tree."""
     height = max((leaves.agg(F.max("size")).first()[0] or 1) - 1, 0).bit_length()
     top = leaves.select("tree", "size", F.lit(0).alias("level"), "place", "digest")
-    nodes, roots = None, None
-    for level in range(0, max(height, 1), BLOCK_LEVELS):
-        block = F.shiftright("place", BLOCK_LEVELS).alias("block")
-        hashed = kept(top.groupBy("tree", block).applyInPandas(hash_block, NODE), "nodes")
+    nodes, roots, levels = None, None, BLOCK_LEVELS
+    for level in range(0, max(height, 1), levels):
+        blocks = top.groupBy("tree", F.shiftright("place", levels).alias("block"))
+        hashed = kept(blocks.applyInPandas(lambda block: hash_block(block, levels), NODE), "nodes")
         below, top = hashed.where("digest is null"), hashed.where("digest is not null").drop("sibling")
-        ended = F.col("size") <= 1 << level + BLOCK_LEVELS
+        ended = F.col("size") <= 1 << level + levels
         done, top = top.where(ended).select("tree", F.col("digest").alias("root")), top.where(~ended)
         nodes, roots = (below, done) if nodes is None else (nodes.unionAll(below), roots.unionAll(done))
     return nodes.select("tree", "level", "place", F.array("sibling").alias("siblings")), roots, height
