@@ -26,3 +26,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a file this run wrote itself (used only on paths the caller created in the same run)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one go, in place of an earlier one of that name."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    file = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()

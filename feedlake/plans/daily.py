@@ -8,10 +8,10 @@ from feedlake.operators.records import accepted_records, judge_records
 from feedlake.plans.loads import wide_rows
 from feedlake.schema import PIN_FIELDS
 from feedlake.session import work_dir
-from feedlake.sinks.keyed import read_snapshot, snapshot_versions, write_snapshot
+from feedlake.sinks.keyed import keyed_table
 from feedlake.sinks.quarantine import write_quarantine
-from feedlake.sinks.wide import to_cells, upsert_cells
-from feedlake.streaming.jobs import TopicLoad, merge_by_position, read_archive_batches, run_to_end
+from feedlake.sinks.wide import upsert_wide
+from feedlake.streaming.jobs import POSITION_RANK, TopicLoad, position_candidates, read_archive_batches, run_to_end
 from feedlake.streaming.ledger import MessageLedger
 
 OBJECT = ["partition", "offset", "arrival_ts", "object_key"]
@@ -28,11 +28,10 @@ def archive_and_load(stream: DataFrame, base: str, initial: DataFrame) -> DataFr
     ledger = MessageLedger(f"{base}/ledger")
     run_to_end(stream, TopicLoad(ledger=ledger, archive=f"{base}/archive"), f"{base}/checkpoint")
 
-    versions = snapshot_versions(spark, f"{base}/keyed")
-    table = read_snapshot(spark, f"{base}/keyed", versions[-1]) if versions else initial
-    loaded, archived = versions[-1] if versions else -1, ledger.last_batch(spark)
+    table = keyed_table(f"{base}/keyed")
+    loaded, archived = max(table.versions(spark), default=-1), ledger.last_batch(spark)
     if archived == loaded:
-        return table
+        return table.read(spark) if archived >= 0 else initial
 
     batches = read_archive_batches(spark, f"{base}/archive").where(F.col("batch_id").between(loaded + 1, archived))
     judged = judge_records(batches.withColumnRenamed("object_name", "object_key"), "value", [*OBJECT, "value"]).select(
@@ -42,6 +41,6 @@ def archive_and_load(stream: DataFrame, base: str, initial: DataFrame) -> DataFr
     judged = spark.read.schema(judged.schema).parquet(records)
     write_quarantine(judged.where("not accepted").select(*OBJECT, "pos", "value", "errors"), f"{base}/quarantine", archived)
     pins = clean_pins(accepted_records(judged, OBJECT), keep=[*OBJECT, "pos", "index"])
-    upsert_cells(to_cells(wide_rows(pins)), f"{base}/wide")
-    write_snapshot(merge_by_position(table, pins), f"{base}/keyed", archived)
-    return read_snapshot(spark, f"{base}/keyed", archived)
+    upsert_wide(wide_rows(pins), f"{base}/wide")
+    table.upsert(position_candidates(pins), POSITION_RANK, initial, archived)
+    return table.read(spark)

@@ -12,7 +12,7 @@ a new record carry ``src_partition`` and ``seq`` NULL. Wide table rule: per sour
 import datetime
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.cleaning import clean_pins
@@ -22,9 +22,10 @@ from feedlake.operators.records import accepted_records
 from feedlake.plans.serving import category_followers
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, PIN_FIELDS
 from feedlake.session import work_dir
-from feedlake.sinks.keyed import keyed_upsert, merge_latest, read_snapshot, snapshot_versions, write_snapshot
+from feedlake.sinks.keyed import keyed_table, merge_latest
 from feedlake.sinks.quarantine import write_quarantine
-from feedlake.sinks.wide import cells_to_rows, read_cells, to_cells, upsert_cells
+from feedlake.sinks.snapshots import Upsert
+from feedlake.sinks.wide import read_cells, read_wide_rows, upsert_wide
 from feedlake.sources.archive import OBJECT_KEEP, judge_objects, land_by_date, objects_of_dates, read_landed
 from feedlake.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def keyed_candidates(accepted_clean: DataFrame) -> DataFrame:
     return accepted_clean.select(
         *CLEAN_FIELDS, "arrival_ts",
         F.lit(None).cast("int").alias("src_partition"), F.lit(None).cast("long").alias("seq"),
-        F.lit(1).alias("_is_new"), F.col("object_key").alias("_object_key"), F.col("pos").alias("_pos"),
+        F.col("object_key").alias("_object_key"), F.col("pos").alias("_pos"),
     )
 
 
@@ -79,13 +80,16 @@ def stored_rows(table: DataFrame) -> DataFrame:
     )
 
 
-def load_archive_into_keyed(existing: DataFrame, objects: DataFrame, table_root: str,
+def load_archive_into_keyed(initial: DataFrame, objects: DataFrame, table_root: str,
                             quarantine: str | None = None) -> DataFrame:
-    """Merge accepted, cleaned archive objects into the keyed table; write and return the snapshot."""
-    spark = existing.sparkSession
-    candidates = keyed_candidates(archive_accepted(objects, quarantine))
-    version = keyed_upsert(stored_rows(existing), candidates, table_root, KEYED_RANK)
-    return read_snapshot(spark, table_root, version)
+    """Merge accepted, cleaned archive objects into the keyed table at ``table_root`` and return its new version.
+
+    The first load there starts from the rows of ``initial``.
+    """
+    spark, table = initial.sparkSession, keyed_table(table_root)
+    accepted = archive_accepted(objects, quarantine or work_dir(spark, "quarantine"))
+    table.upsert(keyed_candidates(accepted), KEYED_RANK, initial)
+    return table.read(spark)
 
 
 def archive_to_keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +131,8 @@ def change_summary(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def upsert_changes(before: DataFrame, objects: DataFrame) -> DataFrame:
     """What merging archive objects into the keyed table ``before`` does, as key counts per outcome."""
-    merged = merge_latest(stored_rows(before), keyed_candidates(archive_accepted(objects)), KEYED_RANK)
+    candidates = keyed_candidates(archive_accepted(objects)).withColumn("_is_new", F.lit(1))
+    merged = merge_latest(stored_rows(before), candidates, KEYED_RANK)
     return change_summary(before, merged)
 
 
@@ -143,15 +148,14 @@ def land_archive(spark: SparkSession, root: str) -> str:
     return path
 
 
-def refresh_keyed(existing: DataFrame, landed: str, table_root: str, run_date: datetime.date | None,
+def refresh_keyed(initial: DataFrame, landed: str, table_root: str, run_date: datetime.date | None,
                   quarantine: str | None = None) -> DataFrame:
     """Reload one arrival date (all dates when None) of a landed archive into the keyed table.
 
     Only that date's partition of the landed archive is read.
     """
-    spark = existing.sparkSession
-    objects = read_landed(spark, landed, None if run_date is None else [run_date])
-    return load_archive_into_keyed(existing, objects, table_root, quarantine)
+    objects = read_landed(initial.sparkSession, landed, None if run_date is None else [run_date])
+    return load_archive_into_keyed(initial, objects, table_root, quarantine)
 
 
 def as_date(day: datetime.date | str | None) -> datetime.date | None:
@@ -167,20 +171,18 @@ def daily_refresh_keyed(spark: SparkSession, root: str, run_date: datetime.date
     """
     base = base or work_dir(spark, "daily-refresh-keyed")
     day = as_date(run_date)
-    current = read_snapshot(spark, f"{base}/keyed") if snapshot_versions(spark, f"{base}/keyed") else \
-        read_table(spark, root, "pin_serving")
     objects = objects_of_dates(archive_objects(spark, root), day, day)
-    return load_archive_into_keyed(current, objects, f"{base}/keyed", work_dir(spark, "refresh-quarantine"))
+    return load_archive_into_keyed(
+        read_table(spark, root, "pin_serving"), objects, f"{base}/keyed", work_dir(spark, "refresh-quarantine"))
 
 
-def refresh_by_date(table: DataFrame, objects: DataFrame, base: str) -> Iterator[tuple[int, datetime.date, int, int]]:
-    """Merge archive objects into the keyed ``table`` one arrival date at a time, in date order.
+def refresh_by_date(initial: DataFrame, objects: DataFrame, base: str) -> Iterator[tuple[datetime.date, Upsert]]:
+    """Merge archive objects into the keyed table ``<base>/keyed`` one arrival date at a time, in date order.
 
-    The objects are parsed once and their candidates stored by date. Every step merges one date into the newest
-    snapshot under ``<base>/keyed`` and writes the next one; earlier snapshots stay readable. Yields for each the
-    version, the date, the table's rows and how many of them a new record won.
+    The table starts from the rows of ``initial``. The objects are parsed once and their candidates stored by date. Every
+    step writes a version of the table, which stays readable. Yields each date with what its upsert did.
     """
-    spark = table.sparkSession
+    spark, table = initial.sparkSession, keyed_table(f"{base}/keyed")
     candidates = keyed_candidates(archive_accepted(objects, f"{base}/quarantine"))
     dated = candidates.withColumn("arrival_date", utc_date("arrival_ts"))
     dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(f"{base}/candidates")
@@ -188,12 +190,7 @@ def refresh_by_date(table: DataFrame, objects: DataFrame, base: str) -> Iterator
     days = objects.select(utc_date(object_arrival_ts("object_key")).alias("day")).where("day is not null").distinct()
     for (day,) in days.orderBy("day").collect():
         todays = staged.where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
-        merged, counts = merge_latest(stored_rows(table), todays, KEYED_RANK), Observation()
-        merged = merged.observe(
-            counts, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_is_new"), F.lit(0)).alias("won"))
-        version = write_snapshot(merged, f"{base}/keyed")
-        table = read_snapshot(spark, f"{base}/keyed", version)
-        yield version, day, counts.get["rows"], counts.get["won"]
+        yield day, table.upsert(todays, KEYED_RANK, initial)
 
 
 def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | None = None,
@@ -205,7 +202,7 @@ def refresh_date_range(spark: SparkSession, root: str, start: datetime.date | No
     base, table = work_dir(spark, "refresh-range"), read_table(spark, root, "pin_serving")
     objects = objects_of_dates(archive_objects(spark, root), start, end)
     steps = list(refresh_by_date(table, objects, base))
-    return read_snapshot(spark, f"{base}/keyed") if steps else table
+    return keyed_table(f"{base}/keyed").read(spark) if steps else table
 
 
 def keyed_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
@@ -214,11 +211,11 @@ def keyed_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     ``inserted`` counts the keys that the version before lacked, ``replaced`` those whose row lost to a new record.
     """
     table = read_table(spark, root, "pin_serving")
-    before = table.count()
-    history = [(0, None, before, 0, 0)]
-    for version, day, rows, won in refresh_by_date(table, archive_objects(spark, root), work_dir(spark, "keyed-history")):
-        history.append((version, day, rows, rows - before, won - (rows - before)))
-        before = rows
+    rows = table.count()
+    history = [(0, None, rows, 0, 0)]
+    for day, done in refresh_by_date(table, archive_objects(spark, root), work_dir(spark, "keyed-history")):
+        rows += done.inserted
+        history.append((done.version, day, rows, done.inserted, done.replaced))
     return spark.createDataFrame(history, "version int, run_date date, rows long, inserted long, replaced long")
 
 
@@ -228,16 +225,16 @@ def wide_rows(accepted: DataFrame) -> DataFrame:
     return latest.select("index", *[f for f in PIN_FIELDS if f != "index"], "arrival_ts", "object_key", "pos")
 
 
-def load_archive_into_wide(objects: DataFrame, table_root: str, clean: bool = True) -> DataFrame:
-    spark = objects.sparkSession
-    upsert_cells(to_cells(wide_rows(archive_accepted(objects, clean=clean))), table_root)
-    return read_cells(spark, table_root)
+def load_archive_into_wide(objects: DataFrame, table_root: str, quarantine: str, clean: bool = True) -> DataFrame:
+    """Merge accepted archive objects into the wide-column table at ``table_root`` and return its cells."""
+    upsert_wide(wide_rows(archive_accepted(objects, quarantine, clean)), table_root)
+    return read_cells(objects.sparkSession, table_root)
 
 
 def archive_to_wide(spark: SparkSession, root: str, clean: bool = True) -> DataFrame:
     """Load the archive into the wide-column table: ten cells per source row number."""
     base = work_dir(spark, "archive-to-wide")
-    return load_archive_into_wide(archive_objects(spark, root), f"{base}/wide", clean)
+    return load_archive_into_wide(archive_objects(spark, root), f"{base}/wide", f"{base}/quarantine", clean)
 
 
 def daily_refresh_wide(spark: SparkSession, root: str, run_date: datetime.date | str | None = None,
@@ -246,9 +243,11 @@ def daily_refresh_wide(spark: SparkSession, root: str, run_date: datetime.date |
     base = base or work_dir(spark, "daily-refresh-wide")
     day = as_date(run_date)
     objects = objects_of_dates(archive_objects(spark, root), day, day)
-    return load_archive_into_wide(objects, f"{base}/wide", clean)
+    return load_archive_into_wide(objects, f"{base}/wide", work_dir(spark, "refresh-quarantine"), clean)
 
 
 def wide_to_rows(spark: SparkSession, root: str) -> DataFrame:
     """The wide-column table read back as one row per row key."""
-    return cells_to_rows(archive_to_wide(spark, root))
+    base = work_dir(spark, "wide-to-rows")
+    load_archive_into_wide(archive_objects(spark, root), f"{base}/wide", f"{base}/quarantine")
+    return read_wide_rows(spark, f"{base}/wide")

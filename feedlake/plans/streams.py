@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake import fs
 from feedlake.schema import CLEAN_PIN, PIN_FIELDS, RAW_PIN
 from feedlake.session import work_dir
-from feedlake.sinks.keyed import read_snapshot
+from feedlake.sinks.keyed import keyed_table
 from feedlake.sinks.relational import ParquetLogTable
 from feedlake.sources.tables import read_table
 from feedlake.sources.topic import topic_stream_scan
@@ -82,8 +82,8 @@ def stream_to_keyed(spark: SparkSession, root: str, base: str | None = None) ->
     initial = read_table(spark, root, "pin_serving")
     load = TopicLoad(ledger=MessageLedger(f"{base}/ledger"), keyed=f"{base}/keyed", keyed_initial=initial)
     run_to_end(topic_stream(spark, root), load, f"{base}/checkpoint")
-    snap = read_snapshot(spark, f"{base}/keyed")
-    return snap if snap.columns else initial
+    table = keyed_table(f"{base}/keyed")
+    return table.read(spark) if table.versions(spark) else initial
 
 
 def stream_daily_category_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

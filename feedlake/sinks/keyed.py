@@ -1,51 +1,18 @@
-"""The keyed serving table as versioned Parquet snapshots.
+"""The keyed serving table: one cleaned pin per ``unique_id``, in versions that stay readable.
 
-Plain Parquet has no MERGE, so an upsert writes the merged table as a new snapshot folder
-``<root>/v=<n>`` and readers take the highest complete one. A path being read is never overwritten,
-a failed write leaves the previous snapshot current, and re-running a load with the same input
-yields the same snapshot. (With a table format that supports ``MERGE INTO`` the same merge rule
-can be applied in place.)
+Plain Parquet has no MERGE, so the table is a ``SnapshotTable``. (With a table format that supports ``MERGE INTO`` the
+same merge rule can be applied in place.)
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from feedlake import fs
 from feedlake.operators.latest import latest_per_key
-from feedlake.schema import KEYED_FIELDS, KEYED_PIN
+from feedlake.schema import KEYED_PIN
+from feedlake.sinks.snapshots import SnapshotTable
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of complete snapshots (those whose write committed)."""
-    out = []
-    for name in fs.list_names(spark, root):
-        if name.startswith("v=") and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
-    """The current (or a given) snapshot; an empty typed frame when there is none."""
-    versions = snapshot_versions(spark, root)
-    if version is None and not versions:
-        return spark.createDataFrame([], KEYED_PIN)
-    v = versions[-1] if version is None else version
-    return spark.read.schema(KEYED_PIN).parquet(f"{root}/v={v}")
-
-
-def write_snapshot(df: DataFrame, root: str, version: int | None = None) -> int:
-    """Write ``df`` as snapshot ``version`` (default: one past the newest) and return the version.
-
-    A new version goes to a new folder. An explicit ``version`` (a micro-batch id) replaces that
-    version's own folder, which is what replaying the batch does.
-    """
-    spark = df.sparkSession
-    versions = snapshot_versions(spark, root)
-    v = version if version is not None else (versions[-1] + 1 if versions else 1)
-    writer = df.select(*KEYED_FIELDS).write
-    if version is not None:
-        writer = writer.mode("overwrite")
-    writer.parquet(f"{root}/v={v}")
-    return v
+def keyed_table(root: str) -> SnapshotTable:
+    return SnapshotTable(root, KEYED_PIN, "unique_id")
 
 
 def merge_latest(existing: DataFrame, candidates: DataFrame, rank: list) -> DataFrame:
@@ -53,13 +20,3 @@ def merge_latest(existing: DataFrame, candidates: DataFrame, rank: list) -> Data
     highest-ranked row per unique_id."""
     both = existing.unionByName(candidates)
     return latest_per_key(both, "unique_id", rank)
-
-
-def keyed_upsert(existing: DataFrame, candidates: DataFrame, root: str, rank: list,
-                 version: int | None = None) -> int:
-    """Merge candidates into the keyed table and write the result as a new snapshot."""
-    merged = merge_latest(existing, candidates, rank).select(*KEYED_FIELDS)
-    return write_snapshot(merged, root, version)
-
-
-__all__ = ["snapshot_versions", "read_snapshot", "write_snapshot", "merge_latest", "keyed_upsert"]

@@ -1,74 +1,45 @@
 """The wide-column table: one cell per (row key, qualifier) in one column family.
 
-On a cluster the cells go to HBase through its Spark connector with a mapping built from the
-schema; the local stand-in stores the cell table as Parquet snapshots. Cells carry the arrival order of the record
-they come from, and the newest stays, so loads may run again and in any order.
+A stored row holds all cells of a row key as a map, with the arrival order of the record they come from. So a merge
+compares one row per key, and the newest record stays in whatever order loads run. Readers see cells.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake import fs
-from feedlake.operators.latest import latest_per_key
 from feedlake.schema import CELL, WIDE_FAMILY, WIDE_QUALIFIERS
+from feedlake.sinks.snapshots import SnapshotTable, Upsert
 
-
-# Where a cell's record stands in order of arrival; stored with the cell, not part of what readers see.
-CELL_RANK = ["arrival_ts", "object_key", "pos"]
-STORED_CELL = T.StructType(CELL.fields + [
+# Where a row's record stands in order of arrival; stored with the row, not part of what readers see.
+ROW_RANK = ["arrival_ts", "object_key", "pos"]
+STORED_ROW = T.StructType([
+    T.StructField("row_key", T.LongType()), T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
     T.StructField("arrival_ts", T.TimestampType()), T.StructField("object_key", T.StringType()),
     T.StructField("pos", T.IntegerType())])
 
 
-def to_cells(rows: DataFrame, row_key: str = "index", qualifiers: list[str] | None = None,
-             family: str = WIDE_FAMILY) -> DataFrame:
-    """Unpivot rows into cells: row_key, family, qualifier, value (the field as text) and the arrival order."""
-    qualifiers = qualifiers or WIDE_QUALIFIERS
-    as_text = rows.select(F.col(row_key).alias("row_key"), *[F.col(q).cast("string").alias(q) for q in qualifiers],
-                          *CELL_RANK)
-    cells = as_text.unpivot(["row_key", *CELL_RANK], qualifiers, "qualifier", "value")
-    return cells.select("row_key", F.lit(family).alias("family"), "qualifier", "value", *CELL_RANK)
-
-
-def hbase_mapping(rows: DataFrame, row_key: str = "index", family: str = WIDE_FAMILY) -> str:
-    """The connector's column mapping derived from a frame's schema: the row key, then one
-    ``name TYPE family:name`` entry per other column (ints stay INT, the rest STRING)."""
-    parts = []
-    for f in rows.schema.fields:
-        typ = "INT" if f.dataType.simpleString() in ("int", "bigint") else "STRING"
-        parts.append(f"{f.name} {typ} :key" if f.name == row_key else f"{f.name} {typ} {family}:{f.name}")
-    return ", ".join(parts)
+def wide_table(root: str) -> SnapshotTable:
+    return SnapshotTable(root, STORED_ROW, "row_key")
 
 
-def cell_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[2:]) for n in fs.list_names(spark, root)
-                  if n.startswith("v=") and fs.exists(spark, f"{root}/{n}/_SUCCESS"))
+def upsert_wide(rows: DataFrame, root: str, row_key: str = "index", qualifiers: list[str] | None = None) -> Upsert:
+    """Keep the newest of the stored and the given records for each row key; ``rows`` carry the columns of ``ROW_RANK``.
 
-
-def _stored_cells(spark: SparkSession, root: str) -> DataFrame:
-    versions = cell_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], STORED_CELL)
-    return spark.read.schema(STORED_CELL).parquet(f"{root}/v={versions[-1]}")
+    Every qualifier becomes a cell, also where its field is NULL; values are stored as text.
+    """
+    names = qualifiers or WIDE_QUALIFIERS
+    cells = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*[F.col(name).cast("string") for name in names]))
+    return wide_table(root).upsert(rows.select(F.col(row_key).alias("row_key"), cells.alias("cells"), *ROW_RANK), ROW_RANK)
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_cells(spark, root).select(*CELL.names)
-
-
-def upsert_cells(cells: DataFrame, root: str) -> int:
-    """Keep the newest of the stored and the given cells for each row key and qualifier; write a new snapshot."""
-    spark = cells.sparkSession
-    merged = latest_per_key(_stored_cells(spark, root).unionByName(cells), ["row_key", "qualifier"], CELL_RANK)
-    versions = cell_versions(spark, root)
-    v = versions[-1] + 1 if versions else 1
-    merged.write.parquet(f"{root}/v={v}")
-    return v
+    """One row per cell: ``row_key, family, qualifier, value``."""
+    cells = wide_table(root).read(spark).select("row_key", F.explode("cells").alias("qualifier", "value"))
+    return cells.withColumn("family", F.lit(WIDE_FAMILY)).select(*CELL.names)
 
 
-def cells_to_rows(cells: DataFrame, qualifiers: list[str] | None = None, row_key: str = "index") -> DataFrame:
-    """Pivot cells back to one row per row key with one string column per qualifier."""
-    qualifiers = qualifiers or WIDE_QUALIFIERS
-    pivoted = cells.groupBy("row_key").pivot("qualifier", qualifiers).agg(F.first("value"))
-    return pivoted.select(F.col("row_key").alias(row_key), *qualifiers)
+def read_wide_rows(spark: SparkSession, root: str, qualifiers: list[str] | None = None, row_key: str = "index") -> DataFrame:
+    """One row per row key with one text column per qualifier."""
+    rows = wide_table(root).read(spark)
+    return rows.select(F.col("row_key").alias(row_key), *[F.col("cells")[name].alias(name) for name in qualifiers or WIDE_QUALIFIERS])

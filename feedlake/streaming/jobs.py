@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import fs
 from feedlake.functions.time import object_arrival_ts, utc_date, utc_stamp
-from feedlake.operators.latest import latest_per_key
 from feedlake.plans.topic import clean_accepted, judge_messages
 from feedlake.operators.records import raw_records
 from feedlake.schema import KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS, RELATIONAL_FIELDS
-from feedlake.sinks.keyed import read_snapshot, snapshot_versions, write_snapshot
+from feedlake.sinks.keyed import keyed_table
 from feedlake.sinks.quarantine import write_quarantine
 from feedlake.streaming.ledger import MessageLedger
 
@@ -56,18 +55,15 @@ def relational_rows(judged: DataFrame) -> DataFrame:
     return clean_accepted(judged).select(*RELATIONAL_FIELDS)
 
 
-def merge_by_position(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The keyed table after merging cleaned topic records: per pin the latest by time and topic position stays."""
-    stored = table.select(*KEYED_FIELDS, F.struct(
-        F.col("arrival_ts").alias("ts"), F.col("src_partition").alias("part"),
-        F.col("seq").alias("off"), F.lit(-1).alias("pos")).alias("_rank"))
-    new = rows.select(
-        *[c for c in KEYED_FIELDS if c not in ("src_partition", "seq")],
-        F.col("partition").alias("src_partition"), F.col("offset").alias("seq"),
-        F.struct(F.col("arrival_ts").alias("ts"), F.col("partition").alias("part"),
-                 F.col("offset").alias("off"), F.col("pos").alias("pos")).alias("_rank"),
-    )
-    return latest_per_key(stored.unionByName(new), "unique_id", ["_rank"]).select(*KEYED_FIELDS)
+# Of two versions of a pin the one that arrived later stays, by time and then by its place on the topic.
+POSITION_RANK = ["arrival_ts", "src_partition", "seq", "_pos"]
+
+
+def position_candidates(rows: DataFrame) -> DataFrame:
+    """Cleaned topic records as candidates for the keyed table, to be merged by ``POSITION_RANK``."""
+    return rows.select(
+        *[c for c in KEYED_FIELDS if c not in ("src_partition", "seq")], F.col("partition").alias("src_partition"),
+        F.col("offset").alias("seq"), F.col("pos").alias("_pos"))
 
 
 def archive_rows(fresh: DataFrame) -> DataFrame:
@@ -138,7 +134,7 @@ class TopicLoad:
                         "partition", "offset", "pos", "value", "errors")
                     write_quarantine(rejects, self.quarantine, batch_id)
                 if self.keyed:
-                    self._upsert_keyed(spark, rows, batch_id)
+                    keyed_table(self.keyed).upsert(position_candidates(rows), POSITION_RANK, self.keyed_initial, batch_id)
                 if self.counts:
                     self._add_counts(spark, rows, batch_id)
                 judged.unpersist()
@@ -146,11 +142,6 @@ class TopicLoad:
         finally:
             fresh.unpersist()
 
-    def _upsert_keyed(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in snapshot_versions(spark, self.keyed) if v < batch_id]
-        base = read_snapshot(spark, self.keyed, earlier[-1]) if earlier else self.keyed_initial
-        write_snapshot(merge_by_position(base, rows), self.keyed, batch_id)
-
     def _add_counts(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         delta = rows.groupBy(utc_date("arrival_ts").alias("arrival_date"), "category").agg(
             F.count(F.lit(1)).alias("records"))
