@@ -82,11 +82,15 @@ def keyed_table_read(spark: SparkSession, root: str, category: str | None = None
     return table.select(*KEYED_FIELDS)
 
 
-def adhoc_sql(spark: SparkSession, root: str, sql: str | None = None, name: str = "pin_serving") -> DataFrame:
-    """Register the serving table under ``name`` and run caller-supplied SQL on it."""
+def adhoc_sql(spark: SparkSession, root: str, sql: str | None = None, name: str = "pin_serving",
+              args: dict | list | None = None) -> DataFrame:
+    """Register the serving table under ``name`` and run caller-supplied SQL on it.
+
+    ``args`` are the values of its parameter markers, ``:name`` or ``?``, so that no value is pasted into the text.
+    """
     serving(spark, root).createOrReplaceTempView(name)
     text = sql or f"SELECT category, count(*) AS pins FROM {name} GROUP BY category"
-    return spark.sql(text)
+    return spark.sql(text, args=args)
 
 
 def keyed_table_create(spark: SparkSession, root: str, name: str | None = None, drop_first: bool = False) -> DataFrame:

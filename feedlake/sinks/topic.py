@@ -1,8 +1,9 @@
 """Publish records to the pin topic as unkeyed messages.
 
-On a cluster the frame is written with ``format("kafka")`` (a ``value`` column, no ``key``). The
-local stand-in appends Parquet files in the envelope's shape. Either way a message identity column
-(the request id and record position, or the source row number) makes a retried publish add nothing.
+On a cluster the frame is written with ``format("kafka")``: a ``value``, no ``key``, and the message's identity (the request id
+and record position, or the source row number) as headers. Kafka's sink may repeat messages when a write is
+retried; readers tell the copies by these headers. The local stand-in appends Parquet files in the envelope's shape and skips
+identities already published, so there a retried publish adds nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,13 @@ def topic_publish(
     df: DataFrame, path: str | None, identity: list[str], kafka_options: dict[str, str] | None = None,
     topic: str = "pin-events",
 ) -> None:
-    """Append each row's ``value`` as one unkeyed message, skipping identities already published.
+    """Append each row's ``value`` as one unkeyed message with the columns ``identity`` beside it.
 
     The local stand-in has one partition; its offsets rise from one call to the next, with gaps.
     """
     if kafka_options:
-        out = df.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in identity])
+        out = df.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), headers.alias("headers"))
         writer = out.write.format("kafka")
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
