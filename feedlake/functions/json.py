@@ -35,6 +35,6 @@ def json_flatten(df: DataFrame) -> DataFrame:
     """
     cols = []
     for path in _leaves(df.schema):
-        ref = F.col(".".join(f"`{p}`" for p in path))
+        ref = F.col(".".join(f"`{p.replace('`', '``')}`" for p in path))
         cols.append(ref.alias(".".join(path)))
     return df.select(*cols)

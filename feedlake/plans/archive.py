@@ -15,7 +15,7 @@ from feedlake.sources import archive as archive_source
 
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every archived object as one record, schema inferred, nested objects flattened."""
-    return archive_source.archive_scan(spark, archive_objects(spark, root), work_dir(spark, "archive-scan"))
+    return archive_source.archive_scan(archive_objects(spark, root))
 
 
 def archive_records(spark: SparkSession, root: str, side_output: str | None = None) -> DataFrame:

@@ -7,27 +7,38 @@ UTC arrival date so that a daily refresh reads only its own date's partition.
 """
 
 import datetime
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedlake import fs
 from feedlake.functions.json import json_flatten
 from feedlake.functions.time import object_arrival_ts, utc_date
 from feedlake.operators.records import judge_records
 
-CASE_SENSITIVE = "spark.sql.caseSensitive"
+# Hadoop keeps a checksum beside each local file under a name that may hold no colon, as object keys do; without checksums
+# any name can be read. Other file systems ignore these options.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 OBJECT_KEEP = ["object_key", "arrival_ts", "last_modified"]
 
 
 def read_object_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of object files as (object_key, body, size, last_modified), one row per file."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
-    return files.select(
-        F.substring_index(F.col("_metadata.file_path"), f"{path.rstrip('/')}/", -1).alias("object_key"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_modification_time").alias("last_modified"),
-    )
+    """A folder of object files as (object_key, body, size, last_modified), one row per file.
+
+    Keys are paths below ``path``. Spark leaves out empty files, so these are added from its listing, without a store time.
+    Contents are read only where ``body`` is used, and a lower limit for ``last_modified`` leaves older files out.
+    """
+    files = spark.read.format("binaryFile").options(**PLAIN_LOCAL_FILES, recursiveFileLookup="true").load(path)
+    below = len(fs.qualified(spark, path)) + 2
+    names = spark.createDataFrame([(unquote(name.replace("file:///", "file:/")),) for name in files.inputFiles()], "path string")
+    empty = names.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit("").alias("body"), F.lit(0).cast("long").alias("size"), F.lit(None).cast("timestamp").alias("last_modified"))
+    full = files.select("path", F.col("content").cast("string").alias("body"), F.col("length").alias("size"),
+                        F.col("modificationTime").alias("last_modified"))
+    return full.unionAll(empty).select(F.expr(f"substring(path, {below})").alias("object_key"), "body", "size", "last_modified")
 
 
 def land_by_date(objects: DataFrame, path: str) -> None:
@@ -53,13 +64,6 @@ def read_landed(spark: SparkSession, path: str, dates: list | None = None) -> Da
     return df.drop("arrival_date")
 
 
-def landed_dates(spark: SparkSession, path: str) -> list:
-    """Arrival dates present in a landed archive, from its partition folders."""
-    from feedlake import fs
-    names = [n for n in fs.list_names(spark, path) if n.startswith("arrival_date=")]
-    return sorted(datetime.date.fromisoformat(n.split("=", 1)[1]) for n in names)
-
-
 def judge_objects(objects: DataFrame, include_empty: bool = False) -> DataFrame:
     """Split and judge every object's body like a topic message value; arrival_ts from the key."""
     staged = objects.select(
@@ -81,25 +85,54 @@ def names_apart(names: list[str]) -> list[str]:
     return out
 
 
-def archive_scan(spark: SparkSession, objects: DataFrame, scratch: str) -> DataFrame:
+def storable(kind: T.DataType) -> T.DataType:
+    """A type for inferred JSON that every sink can take: text where values differ in type, are all null or have no fields."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(storable(kind.elementType))
+    if isinstance(kind, T.StructType) and kind.fields:
+        return T.StructType([T.StructField(f.name, storable(f.dataType)) for f in kind.fields])
+    return T.StringType() if isinstance(kind, (T.StructType, T.VariantType, T.NullType)) else kind
+
+
+def fields_apart(kind: T.DataType) -> T.DataType:
+    """The same type with ``names_apart`` at every depth."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(fields_apart(kind.elementType))
+    if isinstance(kind, T.StructType):
+        names = names_apart(kind.names)
+        return T.StructType([T.StructField(name, fields_apart(f.dataType)) for name, f in zip(names, kind.fields)])
+    return kind
+
+
+def as_ddl(kind: T.DataType) -> str:
+    """The type as SQL text, with every name quoted."""
+    if isinstance(kind, T.ArrayType):
+        return f"array<{as_ddl(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        return f"struct<{', '.join(f'`{f.name.replace('`', '``')}`: {as_ddl(f.dataType)}' for f in kind.fields)}>"
+    return kind.simpleString()
+
+
+def archive_scan(objects: DataFrame) -> DataFrame:
     """Read every archived JSON object as one record with an inferred schema, nested objects
     flattened to dotted column names.
 
-    The bodies are landed as JSON Lines (line breaks between JSON tokens become spaces, which leaves
-    every valid document unchanged) and read back by Spark's JSON reader, which infers one merged
-    schema over all objects; unparseable bodies surface in ``_corrupt_record``. Of keys that differ only in case,
-    the second gets ``_2`` behind its name, the third ``_3``; such records are written once more under ``scratch``.
+    The first pass over the bodies merges their types, the second reads the records; nothing is written in between. An
+    array gives a record for each of its elements. Text that is no JSON object goes to ``_corrupt_record``, a column that
+    exists only if it is needed. Of keys that differ only in case, the second gets ``_2`` behind its name, the third ``_3``.
     """
-    lines = objects.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"))
-    lines.write.text(f"{scratch}/lines")
-    before = spark.conf.get(CASE_SENSITIVE)
-    spark.conf.set(CASE_SENSITIVE, "true")
-    try:
-        records = json_flatten(spark.read.json(f"{scratch}/lines"))
-        names = names_apart(records.columns)
-        if names == records.columns:
-            return records
-        records.toDF(*names).write.parquet(f"{scratch}/records")
-    finally:
-        spark.conf.set(CASE_SENSITIVE, before)
-    return spark.read.parquet(f"{scratch}/records")
+    whole = objects.select("body", F.try_parse_json("body").alias("json"))
+    elements = F.coalesce(F.try_variant_get("json", "$", "array<variant>"), F.array("json"))
+    items = whole.select("body", F.explode(elements).alias("item"))
+    items = items.withColumn("item", F.when(F.schema_of_variant("item").startswith("OBJECT"), F.col("item")))
+    merged, corrupt = items.agg(F.schema_of_variant_agg("item"), F.count_if(F.col("item").isNull())).first()
+    # Quoted names stay as they are.
+    ddl = re.sub("`(?:[^`]|``)*`|OBJECT<", lambda part: "STRUCT<" if part[0] == "OBJECT<" else part[0], merged)
+    kind = storable(items.select(F.lit(None).cast(ddl).alias("item")).schema["item"].dataType)
+    bad = [F.col("body").alias("_corrupt_record")] if corrupt else []
+    if not isinstance(kind, T.StructType):
+        return items.select(*bad)
+    record = F.try_variant_get("item", "$", as_ddl(kind)).cast(fields_apart(kind))
+    records = json_flatten(items.select("body", "item", record.alias("record")).select("record.*", *[
+        F.when(F.col("item").isNull(), column).alias("_corrupt_record") for column in bad]))
+    return records.toDF(*names_apart(records.columns))
