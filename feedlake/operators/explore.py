@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators.positions import with_positions
+from feedlake.operators.positions import rows_from, with_positions
 
 
 def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -23,8 +23,7 @@ def preview(df: DataFrame, order: str, n: int = 20) -> DataFrame:
 
 def offset_limit(df: DataFrame, order: str, n: int, k: int = 1) -> DataFrame:
     """Rows at 0-based positions ``n`` to ``n + k - 1`` of ``order``; none past the end."""
-    positioned = with_positions(df, [order], "_position")
-    return positioned.where((F.col("_position") >= n) & (F.col("_position") < n + k)).drop("_position")
+    return rows_from(df, order, n, k)
 
 
 def draw_positions(spark: SparkSession, draws: int, seed: int, size: int) -> DataFrame:
@@ -42,9 +41,8 @@ def sample_with_replacement(
 
     A drawn position at or beyond the row count gives no row; a row drawn twice appears twice.
     """
-    positioned = with_positions(df, [order], "position")
     picks = draw_positions(df.sparkSession, draws, seed, size)
-    return picks.join(positioned, "position", "inner")
+    return picks.join(with_positions(df, order, "position", wanted=picks), "position", "inner")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

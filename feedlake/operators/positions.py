@@ -1,31 +1,60 @@
-"""Dense 0-based row positions in a total order, computed without a single-task window.
+"""Rows by their position in the order of a whole-number column without repeats, without sorting the table.
 
-``row_number() OVER (ORDER BY k)`` moves every row into one task. Here the frame is range-partitioned
-and sorted on the order; a first job counts the rows of each range (one number per range, so the
-driver receives as many numbers as there are partitions), and each row's position is its range's
-start plus its index inside the range.
+``row_number() OVER (ORDER BY k)`` moves every row into one task. Here a quantile sketch splits the column into ranges of
+similar row counts, and one pass over that column alone counts the rows of each. A position then lies in a known range,
+and only ranges that hold a wanted position are read in full and sorted.
 """
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.session import shared_dir
-
-
-def with_positions(df: DataFrame, order: list[str], out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add a dense 0-based ``out`` column following ``order`` (which must be unique per row)."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-    tagged = tagged.checkpoint(eager=True)
-    counts = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = sorted(counts)
-    starts = dict(zip(parts, [0] + list(accumulate(counts[p] for p in parts))[:-1]))
-    start_map = F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(starts[p]).cast("long"))]) if parts else None
-    local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    position = (start_map[F.col("_part")] + local_index) if start_map is not None else F.lit(None).cast("long")
-    return tagged.withColumn(out, position.cast("long")).drop("_part", "_mid")
+RANGES = 64
+
+
+def range_limits(df: DataFrame, column: str, ranges: int) -> list[int]:
+    """Ascending limits that split a whole-number column into at most ``ranges`` ranges of similar row counts."""
+    sketch = df.agg(F.kll_sketch_agg_bigint(F.col(column).cast("bigint")).alias("sketch"))
+    ranks = F.array(*[F.lit(i / ranges) for i in range(1, ranges)]).cast("array<double>")
+    limits = F.when(F.kll_sketch_get_n_bigint("sketch") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    return sorted(set(sketch.select(limits.alias("limits")).first().limits or []))
+
+
+def range_of(column: str, limits: list[int]) -> Column:
+    """The number of the range that a value falls into, from 0: how many limits it reaches. NULL is in the first."""
+    return F.size(F.filter(F.array(*map(F.lit, limits)).cast("array<bigint>"), lambda limit: limit <= F.col(column)))
+
+
+def range_starts(df: DataFrame, column: str, limits: list[int]) -> list[int]:
+    """The position at which each range starts, and last the number of all rows."""
+    counts = dict(df.groupBy(range_of(column, limits)).count().collect())
+    return [0, *accumulate(counts.get(number, 0) for number in range(len(limits) + 1))]
+
+
+def with_positions(df: DataFrame, order: str, out: str = "position", wanted: DataFrame | None = None) -> DataFrame:
+    """Add the position ``out`` from 0 in ascending ``order``, to all rows or those in ranges that hold a ``wanted`` one.
+
+    ``wanted`` has a column of the name ``out``; only the numbers of its ranges reach the driver.
+    """
+    limits = range_limits(df, order, RANGES)
+    starts = range_starts(df, order, limits)
+    df = df.withColumn("_range", range_of(order, limits))
+    if wanted is not None:
+        numbers = wanted.where(F.col(out) < starts[-1]).select(range_of(out, starts[1:-1]).alias("number")).distinct().collect()
+        df = df.where(F.col("_range").isin([row.number for row in numbers]))
+    before = F.array(*map(F.lit, starts)).cast("array<bigint>")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    return df.withColumn(out, F.get(before, F.col("_range")) + place - 1).drop("_range")
+
+
+def rows_from(df: DataFrame, order: str, position: int, rows: int) -> DataFrame:
+    """``rows`` rows from a position on, in ascending ``order``; fewer or none at the end."""
+    limits = range_limits(df, order, RANGES)
+    starts = range_starts(df, order, limits)
+    first = max((number for number, start in enumerate(starts[:-1]) if start <= position), default=0)
+    after = next((limit for limit, start in zip(limits, starts[1:]) if start >= position + rows), None)
+    near = F.lit(True) if first == 0 else F.col(order) >= limits[first - 1]
+    if after is not None:
+        near = near & (F.col(order).isNull() | (F.col(order) < after))
+    return df.where(near).orderBy(order).offset(position - starts[first]).limit(rows)

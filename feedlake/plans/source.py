@@ -7,10 +7,11 @@ from feedlake.functions.cleaning import clean_pins, normalize_media_type, parse_
 from feedlake.functions.cleaning import blank_missing_tags, strip_save_location
 from feedlake.functions.json import json_encode
 from feedlake.operators.explore import distinct_values, offset_limit, preview, sample_with_replacement
+from feedlake.operators.positions import range_limits
 from feedlake.schema import PIN_FIELDS
 from feedlake.sinks.topic import topic_publish
 from feedlake.session import work_dir
-from feedlake.sources.jdbc import range_scan
+from feedlake.sources.jdbc import even_limits, in_ranges
 from feedlake.sources.tables import read_table
 
 SOURCE_COLUMNS = [
@@ -42,10 +43,16 @@ def unparsed_follower_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_extract(
-    spark: SparkSession, root: str, lower: int = 0, upper: int = 100_000, partitions: int = 8
+    spark: SparkSession, root: str, lower: int | None = None, upper: int | None = None, partitions: int = 8
 ) -> DataFrame:
-    """The whole source table read as parallel ranges of its row number, columns unchanged."""
-    return range_scan(source(spark, root), "index", lower, upper, partitions).select(*SOURCE_COLUMNS)
+    """The whole source table as parallel ranges of its row number, columns unchanged.
+
+    The ranges are of even width between ``lower`` and ``upper``, or hold similar row counts where these are not given.
+    """
+    table = source(spark, root).select(*SOURCE_COLUMNS)
+    known = lower is not None and upper is not None
+    limits = even_limits(lower, upper, partitions) if known else range_limits(table, "index", partitions)
+    return in_ranges(table, "index", limits)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
