@@ -12,8 +12,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,11 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.tables import in_small_batches, kept, read_table
 
+#: A quotation mark opens a value only behind an equals sign. Every branch matches up to the next ``>``, so no tag is read twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'){0,400}+)>|<[!?/][^>]*>?|<[a-z][^<]*\Z", re.S | re.I)
-CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)(?![\w:-]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>?|<[!?/][^>]*>?", re.S | re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are part of the running text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr br img".split())
@@ -38,40 +41,86 @@ LISTS = {"ul", "ol", "dl", "table"}
 ARTICLES = {"article", "main"}
 ASIDE_ELEMENTS = set("nav aside footer form button select dialog menu head".split())
 #: Words in a class, id or role that mark what is not the article.
-ASIDE_WORDS = set((
+ASIDE_WORDS = frozenset((
     "ad ads advert advertisement advertising banner promo promotion sponsor sponsored cookie cookies consent notice notices alert popup modal "
     "sidebar side widget menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments reply replies "
     "disqus share sharing social related recommended newsletter subscribe subscription login signup search pagination toolbar").split())
+#: Words that may stand beside one of those without changing what the element is, as in ``share-buttons``.
+PLAIN_WORDS = frozenset((
+    "area articles bar block body bottom box btn button buttons col column container content footer form group header icons inner item items "
+    "left link links list main message outer panel posts right section slot stories text title top unit wrap wrapper").split())
+#: Of these, the words that also tell in an id inside the article, where most ids are anchors of its sections.
+ASIDE_IDS = frozenset("ad ads advertisement comment comments disqus newsletter recommended related replies sidebar".split())
 #: The part of all eligible text that an article must hold to be the main part.
 MAJORITY = 0.8
 
 
-def words_of(attributes: str) -> list[str]:
-    found = " ".join("".join(m) for m in CLASS.findall(attributes))
-    return re.findall(r"[a-z]+", found.lower())
+def names_of(attributes: str) -> tuple[list[str], list[str]]:
+    """The names in an element's class and role, and in its id, in lower case."""
+    found: dict[str, list[str]] = {}
+    if "=" in attributes:
+        for name, *values in ATTRIBUTE.findall(attributes):
+            found.setdefault(name.lower(), "".join(values).lower().split())  # of repeated attributes the first counts
+    return found.get("class", []) + found.get("role", []), found.get("id", [])
 
 
-def aside_mark(name: str, words: list[str], path: list[str]) -> str:
-    """``-`` for an element that is something other than the article, ``~`` if only its class says so, or nothing.
+def words_of(names: list[str]) -> list[str]:
+    return re.findall(r"[a-z]+", " ".join(names))
 
-    An article may have a header of its own.
+
+@lru_cache(maxsize=100_000)
+def names_aside(name: str, listed: frozenset[str]) -> bool:
+    """Whether a class or id consists of listed words and plain ones only: ``share-buttons`` does, ``share-price`` doesn't."""
+    words = set(words_of([name]))
+    return not words.isdisjoint(listed) and words <= ASIDE_WORDS | PLAIN_WORDS
+
+
+def aside_mark(name: str, classes: list[str], ids: list[str], path: list[str]) -> str:
+    """``-`` for an element that is something other than the article, ``~`` if only its class or id says so, or nothing.
+
+    An article may have a header of its own, and ids of its text blocks are anchors.
     """
+    inside = any(key.split(".")[0] in ARTICLES for key in path)
     if name == "header":
-        return "" if any(key.split(".")[0] in ARTICLES for key in path) else "-"
+        return "" if inside else "-"
     if name in ASIDE_ELEMENTS:
         return "-"
-    return "~" if name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words) else ""
+    if name in ("html", "body"):
+        return ""
+    marked = any(names_aside(c, ASIDE_WORDS) for c in classes)
+    if name not in BLOCKS or name in LISTS:
+        marked = marked or any(names_aside(i, ASIDE_IDS if inside else ASIDE_WORDS) for i in ids)
+    return "~" * marked
+
+
+@lru_cache(maxsize=100_000)
+def common(one: str, other: str) -> str | None:
+    """The key that covers both elements: their name and the class words that they share; None if they differ.
+
+    Articles are alike whatever their class.
+    """
+    if one == other:
+        return one
+    (name, *words), (other_name, *others) = one.split("."), other.split(".")
+    shared = [word for word in words if word in others]
+    return ".".join([name, *shared]) if name == other_name and (shared or name in ARTICLES) else None
+
+
+def covers(keys: list[str], path: list[str]) -> bool:
+    """Whether ``path`` leads through elements with these keys; it may have more class words, and go on."""
+    return len(keys) <= len(path) and all(common(key, own) == key for key, own in zip(keys, path))
 
 
 def eligible(path: list[str], layout: list[list[str]]) -> bool:
     """Whether text at ``path`` may be the article's. ``layout`` has the paths of elements marked ``~`` that hold it."""
-    return not any(key[0] == "-" or key[0] == "~" and path[:i] not in layout for i, key in enumerate(path, 1))
+    return not any(key[0] == "-" or key[0] == "~" and not any(len(keys) == i and covers(keys, path) for keys in layout) for i, key in enumerate(path, 1))
 
 
-def stream(page: str) -> Iterator[tuple[str, list[str], str]]:
+def stream(page: str, shared: frozenset[str] | None = None) -> Iterator[tuple[str, list[str], str]]:
     """Yield ``open``, ``close`` or ``text`` with the keys of all open structural elements, and the data.
 
-    A key is an element's name and the words of its class. Keys of what is not the article start with ``-`` or ``~``.
+    A key is an element's name and the words of its class and id that are ``shared`` by the host's pages (None: all of
+    them). Keys of what is not the article start with ``-`` or ``~``.
     Elements left open are closed where their parent ends or a sibling begins.
     """
     names: list[str] = []
@@ -106,8 +155,9 @@ def stream(page: str) -> Iterator[tuple[str, list[str], str]]:
                 del names[i:], path[i:]
             elif names[i] in LISTS:
                 break
-        words = words_of(token[4]) if token[4] else []
-        mark = aside_mark(name, words, path)
+        classes, ids = names_of(token[4])
+        words = dict.fromkeys(word for word in words_of(classes + ids) if shared is None or word in shared)
+        mark = aside_mark(name, classes, ids, path)
         names.append(name)
         path.append(mark + ".".join([name, *words]))
         yield "open", path, name
@@ -132,7 +182,7 @@ class Part:
         self.chars += other.chars
         at = 0
         for part in other.parts:
-            found = next((i for i in range(at, len(self.parts)) if self.parts[i].key == part.key), None)
+            found = next((i for i in range(at, len(self.parts)) if common(self.parts[i].key, part.key) is not None), None)
             if found is None:
                 part.maybe = True
                 self.parts.insert(at, part)
@@ -140,6 +190,7 @@ class Part:
             else:
                 for skipped in self.parts[at:found]:
                     skipped.maybe = True
+                self.parts[found].key = common(self.parts[found].key, part.key)
                 self.parts[found].align(part)
             at = found + 1
         for missing in self.parts[at:]:
@@ -177,8 +228,7 @@ class Part:
 
     def has_article(self) -> bool:
         """Whether this is or contains an article or main element that its class does not mark as something else."""
-        name, *words = self.key.split(".")
-        return name in ARTICLES and ASIDE_WORDS.isdisjoint(words) or any(p.has_article() for p in self.parts)
+        return self.key.split(".")[0] in ARTICLES or any(p.has_article() for p in self.parts)
 
     def layout(self) -> list[list[str]]:
         """Paths of elements that surround the article though their class names something else; the others lose their text.
@@ -209,9 +259,12 @@ class Part:
         while True:
             inner = [p for part in here.parts for p in ([part] if part.key else part.parts)]
             best = max(inner, key=lambda p: p.chars, default=None)
-            if best is None or best.many or not best.chars or best.key.split(".")[0] in BLOCKS:
+            if best is None or not best.chars or best.key.split(".")[0] in BLOCKS:
                 return path
             outside = best.has_article() and not any(key.split(".")[0] in ARTICLES for key in path)
+            # Of repeated elements, only the way to an article inside them tells its text from the others'.
+            if best.many and (not outside or best.key.split(".")[0] in ARTICLES):
+                return path
             if best.chars < (MAJORITY * here.chars if outside else here.chars):
                 return path
             here = best
@@ -225,11 +278,11 @@ class Part:
         return cls(*found[:4], [cls.load(p) for p in found[4]])
 
 
-def structure(page: str) -> Part:
-    """The wrapper of a single page."""
+def structure(page: str, shared: frozenset[str] | None = None) -> Part:
+    """The wrapper of a single page; see ``stream`` for ``shared``."""
     root = Part("")
     stack = [root]
-    for kind, path, data in stream(page):
+    for kind, path, data in stream(page, shared):
         del stack[len(path) + (kind != "open"):]
         if kind == "open" and len(stack) <= len(path):
             stack[-1].parts.append(Part(path[-1]))
@@ -248,22 +301,46 @@ def structure(page: str) -> Part:
     return root
 
 
-def main_text(page: str | None, main: list[str], layout: list[list[str]] = []) -> str:
-    """Blocks of text inside the path ``main``, or in the whole page if it has no such part; see ``eligible``."""
+def main_text(page: str | None, main: list[str], layout: list[list[str]] = [], shared: list[str] | None = None) -> str:
+    """Blocks of text inside the path ``main``, or in the whole page if it has no such part; see ``eligible`` and ``stream``."""
     blocks, inside, everything = [[]], [], []
-    for kind, path, data in stream(page or ""):
+    for kind, path, data in stream(page or "", None if shared is None else frozenset(shared)):
         if kind != "text":
             blocks.append([])
         elif eligible(path, layout):
             if not blocks[-1]:
-                (inside if path[:len(main)] == main else everything).append(blocks[-1])
+                (inside if covers(main, path) else everything).append(blocks[-1])
             blocks[-1].append(html.unescape(data))
     joined = lambda found: "\n".join(filter(None, (" ".join("".join(block).split()) for block in found)))
     return joined(inside) or joined(everything)
 
 
+def shared_words(pages: DataFrame) -> DataFrame:
+    """``host, shared`` for every host of ``pages`` (``host, html``): class and id words that most of its pages have.
+
+    Words of single pages, such as their topics, would keep alike elements apart and make wrappers grow with every page.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for host, page in zip(batch["host"], batch["html"]):
+                names = {token[4] for token in TOKEN.finditer(page) if token[4] and not token[2]}
+                found.update((host, word) for word in {"", *words_of([name for a in names for part in names_of(a) for name in part])})
+            if len(found) > 500_000:
+                yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["host", "word", "pages"])
+                found.clear()
+        yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["host", "word", "pages"])
+
+    counted = pages.where("html is not null").mapInPandas(count, "host string, word string, pages long")
+    counted = kept(counted.groupBy("host", "word").agg(F.sum("pages").alias("pages")), "class-words")
+    whole = counted.where("word = ''").select("host", F.col("pages").alias("all"))  # the empty word is on every page
+    most = counted.join(whole, "host").where("2 * pages > all")
+    return most.groupBy("host").agg(F.collect_list("word").alias("shared"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, main, wrapper`` for every host of ``pages`` (``host, html``); ``main`` has the last arguments of ``main_text``.
+    """``host, main, wrapper`` for every host of ``pages`` (``host, html, shared``); ``main`` has the last arguments of ``main_text``.
 
     Each task aligns the pages that it reads, so a host of very many pages sends one row for each task.
     """
@@ -274,8 +351,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, Part] = {}
         for batch in batches:
-            for host, page in zip(batch["host"], batch["html"]):
-                own = structure(page)
+            for host, page, shared in zip(batch["host"], batch["html"], batch["shared"]):
+                own = structure(page, frozenset(shared))
                 if host in found:
                     found[host].align(own)
                 else:
@@ -304,13 +381,15 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     hosted = in_small_batches(pages).select("page_id", "url", "html", host.alias("host"))
-    wrappers = kept(infer_wrappers(hosted.select("host", "html")), "wrappers").select("host", "main")
+    shared = kept(shared_words(hosted.select("host", "html")), "shared-words")
+    wrappers = kept(infer_wrappers(hosted.select("host", "html").join(shared, "host")), "wrappers").select("host", "main")
 
     @F.pandas_udf("string")
-    def extract(found: pd.Series, mains: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page, *json.loads(main or "[[]]")) for page, main in zip(found, mains)], dtype=object)
+    def extract(found: pd.Series, mains: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page, *json.loads(main or "[[], []]"), own) for page, main, own in zip(found, mains, words)], dtype=object)
 
-    texts = hosted.join(wrappers, "host", "left").select("page_id", "url", extract("html", "main").alias("text"))
+    wrappers = kept(wrappers.join(shared, "host"), "hosts")
+    texts = hosted.join(wrappers, "host", "left").select("page_id", "url", extract("html", "main", "shared").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -66,3 +66,35 @@ def test_pages_of_a_host_share_a_wrapper(spark):
         assert found[i].text == "\n".join(["Head&line", *paragraphs]) and found[i].url == url and found[i].n_chars == len(found[i].text)
     assert [found[i].text for i in (100, 101, None, 102)] == ["alone", "", "", "Head&line\nwhole\ncut"]
     assert page_texts(pages.limit(0)).count() == 0
+
+
+def texts_of_a_host(spark, bodies):
+    rows = [(i, "https://a.example.com/", f"<body>{body}</body>") for i, body in enumerate(bodies)]
+    return [r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_classes_of_single_pages_do_not_hide_the_article(spark):
+    topics = ["travel", "food", "art", "music", "film", "home"]
+    for classes in ([f"post tag-{t}" for t in topics], topics, ["post"] * 6, ["post x", "post", "", "post", "y", "post"]):
+        bodies = [f"<div><article class='{c}'><h1>Head {c}</h1><p>{'word ' * 30}</p></article></div><div><p>Read also: other story</p></div>" for c in classes]
+        assert texts_of_a_host(spark, bodies) == [f"{f'Head {c}'.strip()}\n{'word ' * 30}".strip() for c in classes]
+
+
+@pytest.mark.parametrize("block", [
+    "<div class='share-price'>Text</div>", "<h2 id=search>Text</h2>", "<section id='menu'><p>Text</p></section>", "<p title=\"a\"b\">Text</p>",
+    "<p title='1 > 0' data-id=\"ad\">Text</p>", f"<p {' '.join(f'a{i}=\"{i}\"' for i in range(900))}>Text</p>", "<title-card>Text</title-card>"])
+def test_blocks_of_the_article_stay(spark, block):
+    assert texts_of_a_host(spark, [f"<article><p>One</p>{block}<p>Two</p></article>"]) == ["One\nText\nTwo"]
+
+
+@pytest.mark.parametrize("block", ["<div class='share-buttons'>No</div>", "<div class='ad'>No</div>", "<section id=comments><p>No</p></section>",
+                                   "<ul class='related-posts'><li>No</li></ul>", "<aside>No</aside>", "<div role=navigation>No</div>"])
+def test_other_things_inside_the_article_go(spark, block):
+    assert texts_of_a_host(spark, [f"<article><p>One</p>{block}<p>Two</p></article>"]) == ["One\nTwo"]
+
+
+def test_many_pages_with_classes_of_their_own_align_in_linear_time():
+    whole, shared = structure(""), frozenset(["post"])
+    for i in range(10_000):
+        whole.align(structure(f"<div class='p-{'abcdefghij'[i % 10]}{chr(97 + i // 10 % 26)}x{chr(97 + i // 260)}'><p>a</p></div><article class='post t{i}'>b</article>", shared))
+    assert len(whole.parts) == 2
