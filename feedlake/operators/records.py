@@ -118,16 +118,18 @@ def judge_records(df: DataFrame, text_col: str, keep: list[str], include_empty:
         *[F.col(f"_fv_{f}") for f in PIN_FIELDS],
         *[F.schema_of_variant(f"_fv_{f}").alias(f"_ft_{f}") for f in PIN_FIELDS],
     )
-    raw, coerced = [], []
+    read = []
     for f in PIN_FIELDS:
         fv, ft = F.col(f"_fv_{f}"), F.col(f"_ft_{f}")
         if f in INT_FIELDS:
-            raw.append(_raw_int(fv, ft, INT_FIELDS[f]).alias(f"raw_{f}"))
-            coerced.append(_coerced_int(fv, ft, INT_FIELDS[f]).alias(f))
+            read.append(_raw_int(fv, ft, INT_FIELDS[f]).alias(f"raw_{f}"))
+            read.append(_coerced_int(fv, ft, INT_FIELDS[f]).alias(f))
         else:
-            raw.append(_raw_text(fv, ft).alias(f"raw_{f}"))
-            coerced.append(_raw_text(fv, ft).alias(f))
-    valued = typed.select(*keep, "pos", "_unparseable", "_empty", "is_record", *raw, *coerced)
+            read.append(_raw_text(fv, ft).alias(f))
+    # The optimizer copies a column's expression into every filter on it, but not through a generator. So the readings
+    # pass one, as an array of a single struct, and each field is read once however its record is judged.
+    valued = typed.select(*keep, "pos", "_unparseable", "_empty", "is_record", F.inline(F.array(F.struct(*read))))
+    valued = valued.withColumns({f"raw_{f}": F.col(f) for f in TEXT_FIELDS})
     field_errors = F.filter(
         F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in PIN_FIELDS]), lambda x: x.isNotNull()
     )
