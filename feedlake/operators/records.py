@@ -157,12 +157,7 @@ def accepted_records(judged: DataFrame, keep: list[str]) -> DataFrame:
     return judged.where("accepted").select(*keep, "pos", *PIN_FIELDS)
 
 
-def rejected_records(judged: DataFrame, keep: list[str]) -> DataFrame:
-    """Rejected and unparseable rows with their errors, for a quarantine output."""
-    return judged.where(~F.col("accepted")).select(*keep, "pos", "errors")
-
-
 __all__ = [
     "decode_envelope", "distinct_messages", "judge_records", "raw_records", "accepted_records",
-    "rejected_records", "UNPARSEABLE", "NOT_AN_OBJECT", "TEXT_FIELDS",
+    "UNPARSEABLE", "NOT_AN_OBJECT", "TEXT_FIELDS",
 ]
