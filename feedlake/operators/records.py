@@ -39,12 +39,12 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY)
 
 
-def _is_number(ftype: Column) -> Column:
+def is_number(ftype: Column) -> Column:
     return ftype.isin("BIGINT", "DOUBLE") | ftype.startswith("DECIMAL")
 
 
 def _raw_text(fv: Column, ftype: Column) -> Column:
-    return F.when((ftype == "STRING") | _is_number(ftype), F.try_variant_get(fv, "$", "string"))
+    return F.when((ftype == "STRING") | is_number(ftype), F.try_variant_get(fv, "$", "string"))
 
 
 def _raw_int(fv: Column, ftype: Column, spark_type: str) -> Column:
@@ -63,6 +63,18 @@ def _coerced_int(fv: Column, ftype: Column, spark_type: str) -> Column:
     )
 
 
+def parse_whole(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` with the text as ``_text`` and its JSON value as ``_v``, NULL unless all of the text is one value."""
+    text = F.col(text_col)
+    # The parser stops after the first value. With the text between a bracket and its own hash, anything behind
+    # that value leaves the array without its hash as second and last element.
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    staged = df.select(*[F.col(k) for k in keep], text.alias("_text"),
+                       F.try_variant_get(closed, "$", "array<variant>").alias("_whole"))
+    whole = (F.size("_whole") == 2) & F.try_variant_get(F.get("_whole", F.lit(1)), "$", "bigint").eqNullSafe(F.xxhash64("_text"))
+    return staged.select(*keep, "_text", F.when(whole, F.get("_whole", F.lit(0))).alias("_v"))
+
+
 def judge_records(df: DataFrame, text_col: str, keep: list[str], include_empty: bool = False) -> DataFrame:
     """Split each JSON text into records and judge each one.
 
@@ -73,14 +85,7 @@ def judge_records(df: DataFrame, text_col: str, keep: list[str], include_empty:
     With ``include_empty`` an empty array gives one marker row (``is_empty`` true, ``pos`` NULL)
     so that accounting can count it; otherwise it gives no row.
     """
-    text = F.col(text_col)
-    # The parser stops after the first value. With the text between a bracket and its own hash, anything behind
-    # that value leaves the array without its hash as second and last element.
-    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-    staged = df.select(*[F.col(k) for k in keep], text.alias("_text"),
-                       F.try_variant_get(closed, "$", "array<variant>").alias("_whole"))
-    whole = (F.size("_whole") == 2) & F.try_variant_get(F.get("_whole", F.lit(1)), "$", "bigint").eqNullSafe(F.xxhash64("_text"))
-    staged = staged.select(*keep, "_text", F.when(whole, F.get("_whole", F.lit(0))).alias("_v"))
+    staged = parse_whole(df, text_col, keep)
     staged = staged.select(
         *keep, "_text", "_v", F.try_variant_get("_v", "$", "array<variant>").alias("_arr")
     )

@@ -5,6 +5,8 @@ stream. Sinks, ledgers and checkpoints go to the folder ``base``; calling a job
 it. Without it a fresh folder under the shared checkpoint folder is used.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import fs
@@ -14,6 +16,7 @@ from feedlake.sinks.keyed import keyed_table
 from feedlake.sinks.relational import ParquetLogTable
 from feedlake.sources.tables import read_table
 from feedlake.sources.topic import topic_stream_scan
+from feedlake.streaming.bursts import BurstLoad, burst_table, flat
 from feedlake.streaming.jobs import TopicLoad, read_archive, read_counts, read_csv_export, run_to_end
 from feedlake.streaming.ledger import MessageLedger
 from pyspark.sql import types as T
@@ -94,6 +97,19 @@ def stream_daily_category_counts(spark: SparkSession, root: str, base: str | Non
     return read_counts(spark, f"{base}/counts")
 
 
+def burst_load(stream: DataFrame, base: str, gap: datetime.timedelta) -> DataFrame:
+    """Add what is new in ``stream`` to the bursts kept under ``base``, and return all of them."""
+    table = burst_table(f"{base}/bursts")
+    run_to_end(stream, BurstLoad(MessageLedger(f"{base}/ledger"), table, gap), f"{base}/checkpoint")
+    return flat(table.read(stream.sparkSession))
+
+
+def pin_burst_stream(spark: SparkSession, root: str, gap: datetime.timedelta = datetime.timedelta(hours=1),
+                     base: str | None = None) -> DataFrame:
+    """Bursts of posts about each pin: a new one begins where more than ``gap`` lies between two records."""
+    return burst_load(topic_stream(spark, root), base or work_dir(spark, "stream-bursts"), gap)
+
+
 def stream_archive_and_load(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """One stream and one checkpoint feeding both the archive and the relational table."""
     base = base or work_dir(spark, "stream-archive-load")
@@ -105,4 +121,4 @@ def stream_archive_and_load(spark: SparkSession, root: str, base: str | None = N
 
 
 __all__ = ["stream_to_relational", "stream_csv_export", "message_archive", "stream_to_keyed",
-           "stream_daily_category_counts", "stream_archive_and_load", "RELATIONAL_SCHEMA"]
+           "stream_daily_category_counts", "pin_burst_stream", "stream_archive_and_load", "RELATIONAL_SCHEMA"]

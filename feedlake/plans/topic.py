@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.cleaning import clean_pins
+from feedlake.functions.json import json_encode
 from feedlake.functions.time import utc_date, utc_trunc
 from feedlake.operators.latest import latest_per_key
 from feedlake.operators.records import (
@@ -19,6 +20,7 @@ from feedlake.operators.tags import split_tags
 from feedlake.schema import CLEAN_FIELDS, KEYED_FIELDS, MESSAGE_KEY, PIN_FIELDS
 from feedlake.session import work_dir
 from feedlake.sinks.quarantine import write_quarantine
+from feedlake.sinks.topic import publish_keyed
 from feedlake.sources.tables import read_table
 
 ENVELOPE_KEEP = ["partition", "offset", "arrival_ts"]
@@ -270,3 +272,18 @@ def approx_top_tags(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     tags = pins.select(F.explode(F.array_distinct(split_tags("tag_list"))).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("estimated_records"))
     return counts.orderBy(F.desc("estimated_records"), F.asc("tag")).limit(k)
+
+
+def rekey_topic(spark: SparkSession, root: str, partitions: int = 8, path: str | None = None) -> DataFrame:
+    """Republish every accepted record under its pin's id, so that each partition holds whole pins in order of arrival.
+
+    Late messages move to their place. The new topic is written to the new folder ``path``.
+    """
+    judged = judge_messages(messages(spark, root))
+    records = accepted_records(judged, ENVELOPE_KEEP).dropDuplicates(RECORD_KEY).select(
+        F.col("unique_id").alias("key"), json_encode(PIN_FIELDS).alias("value"), F.col("arrival_ts").alias("timestamp"),
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "pos")
+    order = ["timestamp", "source_partition", "source_offset", "pos"]
+    keyed = publish_keyed(records, path or work_dir(spark, "keyed-topic"), order, partitions)
+    return decode_envelope(keyed).select(
+        "partition", "offset", "key", "value", "timestamp", "source_partition", "source_offset", "pos")

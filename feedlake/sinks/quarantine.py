@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from feedlake import fs
+
 
 def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None) -> str:
     """Write rejects under ``path`` and return the folder written.
@@ -18,3 +20,11 @@ def write_quarantine(rejects: DataFrame, path: str, batch_id: int | None = None)
         target = f"{path}/run={uuid.uuid4().hex[:12]}"
         rejects.write.parquet(target)
     return target
+
+
+def quarantine_new(rejects: DataFrame, path: str, key: list[str]) -> str:
+    """Write the rejects whose ``key`` no earlier run has put under ``path``, and return the folder written."""
+    spark = rejects.sparkSession
+    if fs.exists(spark, path):
+        rejects = rejects.join(spark.read.parquet(path).select(*key), key, "left_anti")
+    return write_quarantine(rejects, path)

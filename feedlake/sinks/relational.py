@@ -22,6 +22,11 @@ class ParquetLogTable:
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*RELATIONAL_FIELDS).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose place isn't in the table yet, beside those of the stream's micro-batches."""
+        fresh = rows.select(*RELATIONAL_FIELDS).join(self.read(rows.sparkSession).select(*ROW_KEY), ROW_KEY, "left_anti")
+        fresh.write.mode("append").parquet(f"{self.path}/batch_id=-1")
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not fs.exists(spark, self.path):
             from feedlake.schema import CLEAN_PIN
