@@ -2,9 +2,10 @@
 
 Addresses and numbers in their full format are found by rule. Generators of high recall propose more spans, which
 may overlap: any run of digits with separators, anything around an ``@``. Gradient-boosted trees judge these by
-format and context. They learn from a bounded sample of the corpus, in which candidates that meet a rule are
-positive and the others negative. A threshold for each kind, set on candidates not learned from, admits
-only spans that are almost surely personal.
+format and context. They learn from the candidates in all texts, of which those that meet a rule are positive and the
+others negative. Candidates of equal format and context are counted together on the cluster, so the trees are fitted to
+a short table of counts. A threshold for each kind, set on a third of the texts that is not learned from, admits only
+spans that are almost surely personal.
 
 Numbers side by side look like one long run of digits. The parts of a run that meet a rule by themselves are proposed as
 well, and admitted if the trees find them as likely as nearly all spans that meet the rule on their own.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 from feedlake.llm.tables import in_small_batches, read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: The most documents that the trees learn from.
-TRAINING_TEXTS = 4_000
 PRECISION = 0.98
+#: The fewest candidates, or true ones among them, that a threshold is set on.
+LEAST_EXAMPLES = 20
 #: The share of the spans that meet a rule which the trees may find less likely than an admitted part of a run.
 UNUSUAL = 0.02
 
@@ -177,11 +179,13 @@ class BoostedTrees:
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 30) -> BoostedTrees:
-        self.start = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+        """Learn from distinct rows ``x``, each with the number of its negative and positive examples in ``y``."""
+        no, yes = y.T
+        self.start = float(np.log((yes.sum() + 1) / (no.sum() + 1)))
         score = np.full(len(x), self.start)
         for _ in range(rounds):
             chance = 1 / (1 + np.exp(-score))
-            slope, bend = y - chance, chance * (1 - chance)
+            slope, bend = yes - (no + yes) * chance, (no + yes) * chance * (1 - chance)
             inner = (1 << self.depth) - 1
             column, limit, node = np.zeros(inner, int), np.full(inner, 255), np.zeros(len(x), int)
             for at in range(inner):
@@ -224,20 +228,23 @@ class Judge:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray) -> Judge:
-        """Learn from two thirds of the candidates and set the thresholds on the others."""
-        held = np.arange(len(x)) % 3 == 2
-        trees = BoostedTrees().fit(x[~held], y[~held]) if len(x) else BoostedTrees()
+        """Learn from distinct rows ``x`` and set the thresholds.
+
+        ``y`` has the number of negative and positive examples of each row to learn from, then those for the thresholds.
+        """
+        trees = BoostedTrees().fit(x, y[:, :2]) if len(x) else BoostedTrees()
         thresholds, usual = [], []
         for kind in range(len(KINDS)):
-            own = held & (x[:, 0] == kind) if len(x) else held
-            chance, truth = trees.predict(x[own]), y[own]
-            order = np.argsort(-chance, kind="stable")
-            right = np.cumsum(truth[order]) / (np.arange(len(order)) + 1)
-            good = [chance[order[i]] for i in range(19, len(order))
-                    if right[i] >= PRECISION and (i + 1 == len(order) or chance[order[i + 1]] < chance[order[i]])]
-            thresholds.append(float(good[-1]) if good else 2.0)
+            own = (x[:, 0] == kind) & (y[:, 2:].sum(axis=1) > 0)
+            chance, at = np.unique(trees.predict(x[own]), return_inverse=True)
+            no, yes = (np.bincount(at, n, len(chance)) for n in y[own, 2:].T)
+            # From the likeliest on, all that a threshold at each chance would admit.
+            right, found = np.cumsum(yes[::-1])[::-1], np.cumsum((no + yes)[::-1])[::-1]
+            good = chance[(found >= LEAST_EXAMPLES) & (right >= PRECISION * found)]
+            thresholds.append(float(good[0]) if len(good) else 2.0)
             # With few examples the rule decides alone.
-            usual.append(float(np.quantile(chance[truth == 1], UNUSUAL, method="lower")) if truth.sum() >= 20 else 0.0)
+            below = int(UNUSUAL * (yes.sum() - 1))
+            usual.append(float(chance[np.searchsorted(np.cumsum(yes), below, "right")]) if yes.sum() >= LEAST_EXAMPLES else 0.0)
         return cls(trees, thresholds, usual)
 
     def admitted(self, texts: list[str], found: list[list[Span]]) -> list[list[Span]]:
@@ -259,29 +266,37 @@ class Judge:
         return more
 
 
-def train(docs: DataFrame, limit: int = TRAINING_TEXTS) -> Judge:
-    """Fit on the candidates in at most ``limit`` texts, chosen by a hash from those with a digit or ``@``.
+def count_examples(docs: DataFrame) -> DataFrame:
+    """Candidates in all texts by their ``features``, with the columns ``no, yes, held_no, held_yes``.
 
-    Of rows with the same id one text counts, so that repeated rows don't raise the number. Rows without an id are left out.
+    These count the candidates that meet no rule and those that do, the last two in a third of the texts, chosen by a hash.
     """
 
     def examples(batches):
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
+            found: Counter = Counter()
+            for text, held in zip(batch["text"], batch["held"]):
                 exact = set(base_spans(text))
                 covered = Covered(exact)
-                rows += [[*features(text, c), int(c in exact)] for c in candidates(text)
-                         if c in exact or not covered.touches(c)]
-            yield pd.DataFrame({"row": rows}, dtype=object)
-
-    order = F.xxhash64("doc_id")
-    picked = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").distinct().orderBy(order, "doc_id").limit(limit)
-    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi")
-    rows = texts.groupBy("doc_id").agg(F.min("text").alias("text")).select("text").mapInPandas(examples, "row array<int>").collect()
-    table = np.array(sorted(tuple(r.row) for r in rows), int).reshape(len(rows), -1 if rows else 2)
-    table = table[np.random.default_rng(0).permutation(len(table))]
-    return Judge.fit(table[:, :-1], table[:, -1])
+                found.update((*features(text, c), 2 * held + (c in exact)) for c in candidates(text)
+                             if c in exact or not covered.touches(c))
+            yield pd.DataFrame({"features": [key[:-1] for key in found], "side": [key[-1] for key in found],
+                                "n": list(found.values())}, dtype=object)
+
+    texts = in_small_batches(docs).where(F.col("text").rlike("[0-9@]")).select(
+        "text", (F.pmod(F.xxhash64("text"), F.lit(3)) == 2).cast("int").alias("held"))
+    count = lambda side, name: F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0)).alias(name)
+    return texts.mapInPandas(examples, "features array<int>, side int, n long").groupBy("features").agg(
+        *(count(side, name) for side, name in enumerate(["no", "yes", "held_no", "held_yes"])))
+
+
+def train(docs: DataFrame) -> Judge:
+    """Fit on the candidates in all texts. Each feature has few values, so distinct rows are few beside the candidates."""
+    found = count_examples(docs).toArrow()
+    x = found["features"].combine_chunks().flatten().to_numpy().astype(int).reshape(len(found), -1 if len(found) else 1)
+    y = np.stack([found[name].to_numpy() for name in found.column_names[1:]], axis=1).astype(float)
+    order = np.lexsort(x.T)
+    return Judge.fit(x[order], y[order])
 
 
 def personal_spans(spark: SparkSession, judge: Judge, text: str = "text") -> Column:

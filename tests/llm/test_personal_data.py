@@ -125,3 +125,12 @@ def test_repeated_rows_and_clashing_columns(spark):
         pd_.Judge.fit = fit
     assert seen[0] <= 3 and out.columns == docs.columns
     assert {(r.text, r._clean) for r in out.collect()} == {("call [PHONE]", "kept")}
+
+
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    # All numbers are made up.
+    docs = spark.range(4_500).selectExpr("id doc_id", "concat('call +1 (555) 010-', 1000 + id) text")
+    learned, fit = [], pd_.Judge.fit
+    monkeypatch.setattr(pd_.Judge, "fit", lambda x, y: learned.append(y.sum()) or fit(x, y))
+    pd_.train(docs)
+    assert learned == [4_500]
