@@ -13,7 +13,7 @@ from feedlake import fs
 from feedlake.functions.time import object_arrival_ts, utc_date
 from feedlake.operators.latest import latest_per_key
 from feedlake.session import work_dir
-from feedlake.sources.archive import read_object_files
+from feedlake.sources.archive import list_object_files, read_object_bodies
 
 TAKEN_IN = "object_key string, body string, size long, last_modified timestamp, run int, arrival_date date"
 
@@ -36,19 +36,17 @@ def read_compacted(spark: SparkSession, archive: str) -> DataFrame:
 def compact_bucket(spark: SparkSession, bucket: str, archive: str) -> DataFrame:
     """Take new and replaced objects of ``bucket`` into ``archive``, and return the archive as ``read_compacted`` does.
 
-    Names, sizes and store times tell which objects are new; only then are contents read, and only of files stored since the
-    oldest new one. ``arrival_date`` is the UTC date in the object's name, null if there is none.
+    Names, sizes and store times tell which objects are new; only their contents are read. ``arrival_date`` is the
+    UTC date in the object's name, null if there is none.
     """
-    found, seen = read_object_files(spark, bucket), read_compacted(spark, archive)
+    found, seen = list_object_files(spark, bucket), read_compacted(spark, archive)
     known = seen.select(F.col("object_key").alias("key"), F.col("size").alias("known_size"), F.col("last_modified").alias("known_time"))
     same = (F.col("object_key") == F.col("key")) & (F.col("size") == F.col("known_size")) & F.col("last_modified").eqNullSafe(F.col("known_time"))
     names = f"{work_dir(spark, 'bucket')}/new"
-    found.select("object_key", "size", "last_modified").join(known, same, "left_anti").write.parquet(names)
+    found.join(known, same, "left_anti").write.parquet(names)
     new = spark.read.parquet(names)
-    count, since = new.agg(F.count("*"), F.min("last_modified")).first()
-    if count:
-        recent = F.col("last_modified").isNull() if since is None else F.col("last_modified").isNull() | (F.col("last_modified") >= since)
-        taken = found.where(recent).join(new.select("object_key"), "object_key", "left_semi")
+    if not new.isEmpty():
+        taken = read_object_bodies(spark, bucket, new)
         taken = taken.withColumn("arrival_date", utc_date(object_arrival_ts("object_key")))
         number = max([int(name[4:]) for name in fs.list_names(spark, archive) if name.startswith("run=")], default=0) + 1
         taken.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(f"{archive}/run={number}")

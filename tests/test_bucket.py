@@ -51,3 +51,12 @@ def test_single_files_load_like_the_archive(spark):
     assert rows_of_spark(loads.load_archive_into_keyed(table, files, f"{base}/a")) == want
     compact_bucket(spark, f"{base}/bucket", f"{base}/archive")
     assert rows_of_spark(loads.load_archive_into_keyed(table, read_compacted(spark, f"{base}/archive"), f"{base}/b")) == want
+
+
+def test_the_driver_keeps_no_list_of_files(spark):
+    bucket = f"{work_dir(spark, 'bucket')}/bucket"
+    objects = {f"archiver-0{i % 3}/deep {i % 2}/2026-03-05 10:00:{i:03}.json": "x" * i for i in range(300)}
+    store(bucket, objects | {"_top.json.gz": "plain"})
+    found = read_object_files(spark, bucket)
+    assert {r.object_key: (r.body, r.size) for r in found.collect()} == {k: (b, len(b)) for k, b in objects.items()} | {"_top.json.gz": ("plain", 5)}
+    assert len(found.inputFiles()) < 100
