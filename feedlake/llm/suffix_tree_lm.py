@@ -2,36 +2,40 @@
 
 The tree predicts the next word of a text from its longest known context of up to ``CONTEXT`` words. A context is
 eligible from ``LEAST_PLACES`` occurrences on, whatever the size of the corpus, and stays if it saves enough bits over
-the next shorter one, each of its places being predicted from the others. So the tree grows with the corpus; it is a
-table that the texts are joined to. Each distribution is smoothed by its parent's, more so the more different words
-follow the context.
+the next shorter one, each of its places being predicted from the others. So the tree grows with the corpus. Each
+distribution is smoothed by its parent's, more so the more different words follow the context.
 
 Below the shortest contexts are the word counts. New words are spelled by a suffix tree of bytes, learned from the
 distinct words. It is small enough for every task: a context of bytes makes up at least ``LEAST_SHARE`` of all places.
 As an automaton whose state is the longest context, it steps through many words side by side.
 
-The log probability of a word is a sum: that of the word counts, the cost of leaving each context on the way to them,
-and a correction for each longer gram that the tree knows. So every gram has one value, and a text's score adds them up.
-The counts also give the baseline. Those of frequent words, a bounded number, are known to every task.
+All places of the texts are dealt out once, by the word before them, in compressed packs. So each bucket holds whole
+branches of the tree: it learns them from its places and scores these at once. The branches of very frequent words are
+dealt out by one more word; what their first level needs is counted before. Frequent words, a bounded number, are known
+to every task, and each bucket is told of its other ones. The scores go back to the texts as sums.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedlake.llm.tables import in_small_batches, kept, read_table
+from feedlake.fs import delete_own
+from feedlake.llm.tables import in_small_batches, read_table
+from feedlake.session import work_dir
 
-#: Longest context in words.
+#: Longest context in words; buckets hold these two levels of the tree.
 CONTEXT = 2
 #: Occurrences that a context of words needs.
 LEAST_PLACES = 4
@@ -45,11 +49,33 @@ LEAST_SHARE = 1e-4
 LEAST_GAIN = 12.0
 #: Weight of the shorter context's distribution, in counts.
 PRIOR = 5.0
-#: Words with at least this share of all tokens count as frequent: 250,000 at most.
-FREQUENT_SHARE = 4e-6
+#: Words with at least this share of all tokens count as frequent, but no more than ``FREQUENT_WORDS``.
+FREQUENT_SHARE = 1e-7
+FREQUENT_WORDS = 250_000
+#: The places after a word are dealt out by the word before it too if there are more of them than this.
+SPLIT_PLACES = 1_000_000
+#: Bytes of text that a task handles at once.
 PIECE = 4_000_000
 STRETCH = 512
 END = b"\n"
+NO_WORD = -1
+#: Parts of a score are kept in whole numbers of this unit: they are short, and their order doesn't change the sum.
+UNIT = 2.0 ** -24
+#: Packs of numbers, and what they hold.
+PACKS = "bucket long, chunk long, kind int, size int, data binary"
+TEXTS, PLACES, WORDS, GRAMS, SCORES = range(5)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once and read back, without leaving the shuffle files of the writing on the executors' disks."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -211,9 +237,9 @@ class Automaton:
         return np.add.reduceat(self.costs(sequences), np.cumsum(sizes) - sizes, dtype=np.float64)
 
 
-def train_speller(words: DataFrame) -> Automaton:
-    """The automaton of the suffix tree of bytes over the column ``text`` of ``words``."""
-    grams = kept(count_grams(words), "grams")
+def train_speller(words: DataFrame, folder: str) -> Automaton:
+    """The automaton of the suffix tree of bytes over the column ``text`` of ``words``; ``folder`` takes its counts."""
+    grams = written(count_grams(words), f"{folder}/grams")
     least = LEAST_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
     context = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))  # at most 256 rows for each
     levels = []
@@ -225,91 +251,185 @@ def train_speller(words: DataFrame) -> Automaton:
 
 
 class WordKeys(dict):
-    """Maps words to 64-bit keys, the same as Spark's ``xxhash64``."""
+    """Maps frequent words to their rank, others to a 64-bit key that is the same as Spark's ``xxhash64``."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = key = xxhash.xxh64_intdigest(word, 42)
-        return key
+        return xxhash.xxh64_intdigest(word, 42)
 
 
-def word_grams(texts: list[str | None], keys: WordKeys) -> Iterator[tuple[np.ndarray, ...]]:
-    """For 1, 2, ... words of context: the text's number and the keys of context, shorter gram and gram at each place.
+def joined(context: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The keys of the grams that begin with a context and end with a shorter gram."""
+    key = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + gram.view(np.uint64)
+    key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (key ^ key >> np.uint64(29)).view(np.int64)
 
-    The empty word stands before and after each text. A gram's key is made of those of its context and the shorter gram.
+
+def packed(*columns: np.ndarray) -> dict[str, int | bytes]:
+    """Columns of 8-byte numbers as ``size, data``. Equal bytes of neighbouring numbers lie together, which compresses well."""
+    table = np.stack([column.view(np.int64) for column in columns])
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return {"size": table.shape[1], "data": pa.compress(planes.tobytes(), codec="zstd", asbytes=True)}
+
+
+def unpacked(rows: pd.DataFrame, columns: int) -> np.ndarray:
+    """The columns of all ``rows`` of ``size, data``, one row after the other."""
+    parts = [np.zeros((columns, 0), np.int64)]
+    for size, data in zip(rows["size"].tolist(), rows["data"]):
+        planes = np.frombuffer(pa.decompress(data, 8 * columns * size, codec="zstd"), np.uint8).reshape(columns, 8, size)
+        parts.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0])
+    return np.concatenate(parts, axis=1)
+
+
+@dataclass
+class Frequent:
+    """What every task knows of the frequent words, the most frequent first. The first ``split`` ones are contexts of so
+    many places that these are dealt out by the word before them too."""
+
+    words: list[bytes]
+    key: np.ndarray
+    n: np.ndarray
+    chance: np.ndarray
+    split: int
+
+    def keys(self) -> WordKeys:
+        return WordKeys(zip(self.words, range(len(self.words))))
+
+    def has(self, word: np.ndarray) -> np.ndarray:
+        return (word >= 0) & (word < len(self.words))
+
+    def is_split(self, word: np.ndarray) -> np.ndarray:
+        return (word >= 0) & (word < self.split)
+
+
+@dataclass
+class Places:
+    """The places of some texts: the text's number, the word there, the ones before it, and the bucket of this context.
+
+    The empty word stands before and after each text. ``before`` is ``NO_WORD`` where the context is the text's beginning.
     """
-    found = [[b"", *words_of(text), b""] for text in texts]
-    sizes = np.array([len(words) for words in found], int)
-    of = np.repeat(np.arange(len(found)), sizes)
-    place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    gram = np.array([keys[word] for words in found for word in words], np.uint64)
-    for depth in range(1, CONTEXT + 1):
-        context, shorter = np.roll(gram, 1), gram
-        gram = context * np.uint64(0x9E3779B97F4A7C15) + shorter
-        gram = (gram ^ gram >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        gram ^= gram >> np.uint64(29)
-        real = place >= depth
-        yield of[real], *(part[real].view(np.int64) for part in (context, shorter, gram))
-
-
-def count_word_grams(texts: DataFrame) -> DataFrame:
-    """``depth, context, shorter, gram, n`` over all texts."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = WordKeys()
-        for batch in batches:
-            for depth, (_, context, shorter, gram) in enumerate(word_grams(batch["text"].tolist(), keys), 1):
-                own, first, n = np.unique(gram, return_index=True, return_counts=True)
-                yield pd.DataFrame({"depth": depth, "context": context[first], "shorter": shorter[first], "gram": own, "n": n})
+    words: list[bytes]
+    text: np.ndarray
+    word: np.ndarray
+    context: np.ndarray
+    before: np.ndarray
+    dealt: np.ndarray
+    bucket: np.ndarray
 
-    names = ["depth", "context", "shorter", "gram"]
-    return texts.select("text").mapInPandas(count, "depth int, context long, shorter long, gram long, n long").groupBy(
-        *names).agg(F.sum("n").alias("n"))
+    @classmethod
+    def of(cls, texts: list[str | None], keys: WordKeys, frequent: Frequent, buckets: int) -> Places:
+        found = [[b"", *words_of(text), b""] for text in texts]
+        sizes = np.array([len(words) for words in found], int)
+        words = list(chain.from_iterable(found))
+        key = np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)).view(np.int64)
+        first = np.cumsum(sizes) - sizes
+        before = np.roll(key, 2)
+        before[first + 1] = NO_WORD
+        real = np.ones(len(key), bool)
+        real[first] = False
+        word, context, before = key[real], np.roll(key, 1)[real], before[real]
+        dealt = joined(context, np.where(frequent.is_split(context), before, 0)).view(np.uint64)
+        return cls([words[i] for i in np.flatnonzero(real)], np.repeat(np.arange(len(found)), sizes - 1), word, context, before, dealt,
+                   ((dealt >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64))
+
+    def in_buckets(self) -> list[np.ndarray]:
+        """The numbers of the places of each bucket, those of a context together and in the order of the texts."""
+        low = np.uint64((1 << len(self.word).bit_length()) - 1)
+        order = (np.sort(self.dealt & ~low | np.arange(len(self.word), dtype=np.uint64)) & low).astype(np.int64)
+        return np.split(order, np.flatnonzero(np.diff(self.bucket[order])) + 1)
+
+
+def in_chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Batches with a column ``text`` put together until they have about ``size`` bytes."""
+    parts, total = [], 0
+    for batch in batches:
+        parts.append(batch)
+        total += int(batch["text"].str.len().sum())
+        if total > size:
+            yield pd.concat(parts, ignore_index=True)
+            parts, total = [], 0
+    if sum(map(len, parts)):
+        yield pd.concat(parts, ignore_index=True)
+
+
+def looked_up(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each key the columns of ``table`` after its first one, which has the keys; zeros where it is missing."""
+    table = table[:, np.argsort(table[0], kind="stable")]
+    found = np.zeros((len(table) - 1, len(keys)), np.int64)
+    if table.shape[1]:
+        at = np.minimum(np.searchsorted(table[0], keys), table.shape[1] - 1)
+        own = table[0, at] == keys
+        found[:, own] = table[1:, at[own]]
+    return found
+
+
+def saved_bits(n, below, places, followers):
+    """Bits that a context saves on one of its followers, in numpy or Spark.
+
+    One place is left out: its word may then be no follower any more.
+    """
+    log2 = F.log2 if isinstance(n, Column) else np.log2
+    others = followers - (n == 1).cast("int") if isinstance(n, Column) else followers - (n == 1)
+    return n * log2(((n - 1) / below + others) / (places - 1 + others))
 
 
-def train_contexts(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The suffix tree of words as ``gram, value``; a gram that is also a context has two rows.
+def with_context(context: np.ndarray, gram: np.ndarray, below: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """The probability of the word at each place by the context, if that is in the tree, or else ``below``.
 
-    ``roots`` has the probability ``chance`` of each word (``gram``) without context.
+    All places of these contexts must be there. The tree learns from the ``learned`` ones.
     """
-    counted, shorter, values = kept(count_word_grams(texts), "word-grams"), roots.select("gram", "chance"), []
-    for depth in range(1, CONTEXT + 1):
-        grams = counted.where(F.col("depth") == depth).join(
-            shorter.select(F.col("gram").alias("shorter"), F.col("chance").alias("below")), "shorter")
-        grams = kept(grams.select("context", "gram", "n", "below"), "grams-below")
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("places"), F.count("*").alias("followers")).where(
-            F.col("places") >= LEAST_PLACES)
-        # One place is left out: its word may then be no follower any more.
-        others = F.col("followers") - (F.col("n") == 1).cast("int")
-        saved = F.col("n") * F.log2(((F.col("n") - 1) / F.col("below") + others) / (F.col("places") - 1 + others))
-        contexts = kept(grams.join(contexts, "context").groupBy("context", "places", "followers").agg(
-            F.sum(saved).alias("saved")).where(F.col("saved") >= LEAST_SAVING), "contexts")
-        leave = F.col("followers") / (F.col("places") + F.col("followers"))
-        chance = F.col("n") / (F.col("places") + F.col("followers")) + leave * F.col("below")
-        grams = kept(grams.join(contexts, "context", "left").select(
-            "gram", F.coalesce(chance, "below").alias("chance"), F.log10(chance / leave / F.col("below")).alias("value")), "chances")
-        values += [contexts.select(F.col("context").alias("gram"), F.log10(leave).alias("value")),
-                   grams.where("value is not null").select("gram", "value")]
-        shorter = grams
-    tree = values[0]
-    for part in values[1:]:
-        tree = tree.unionAll(part)
-    return kept(tree, "tree")
-
-
-def context_scores(docs: DataFrame, tree: DataFrame) -> DataFrame:
-    """``row, score``: what contexts add to the score of each text of ``docs`` (``row, text``), besides single words."""
-
-    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = WordKeys()
-        for batch in batches:
-            row = batch["row"].to_numpy()
-            for of, _, _, gram in word_grams(batch["text"].tolist(), keys):
-                yield pd.DataFrame({"row": row[of], "gram": gram})
+    _, first, at = np.unique(gram, return_index=True, return_inverse=True)
+    n, below = np.bincount(at, learned, len(first)), below[first]
+    contexts, of = np.unique(context[first], return_inverse=True)
+    places, followers = np.bincount(of, n, len(contexts)), np.bincount(of, n > 0, len(contexts))
+    able = np.flatnonzero((n > 0) & (places[of] >= LEAST_PLACES))
+    saved = np.bincount(of[able], saved_bits(n[able], below[able], places[of[able]], followers[of[able]]), len(contexts))
+    stays = (places >= LEAST_PLACES) & (saved >= LEAST_SAVING)
+    places, followers = np.where(stays, places, 0)[of], np.where(stays, followers, 1)[of]
+    return ((n * stays[of] + followers * below) / (places + followers))[at]
+
+
+def split_contexts(asked: DataFrame, roots: DataFrame, folder: str) -> tuple[dict, DataFrame]:
+    """For contexts whose places are in several buckets: ``places, followers`` of those in the tree, and their grams.
+
+    ``asked`` has the grams of each bucket with partial counts. The result has packs of each bucket's grams with all counts.
+    """
+    grams = written(asked.groupBy("context", "gram", "key").agg(F.sum("n").alias("n")).where("n > 0").join(
+        roots.select("key", "chance"), "key").select("context", "gram", "n", "chance"), f"{folder}/split-grams")
+    contexts = grams.groupBy("context").agg(F.sum("n").alias("places"), F.count("*").alias("followers"))
+    saved = saved_bits(F.col("n"), F.col("chance"), F.col("places"), F.col("followers"))
+    stay = grams.join(F.broadcast(contexts), "context").groupBy("context", "places", "followers").agg(F.sum(saved).alias("saved")).where(
+        (F.col("places") >= LEAST_PLACES) & (F.col("saved") >= LEAST_SAVING)).collect()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from packed_by_bucket(batches, GRAMS, lambda rows: (rows["gram"].to_numpy(), rows["n"].to_numpy()))
+
+    answers = asked.select("bucket", "gram").join(grams.select("gram", "n"), "gram").mapInPandas(pack, PACKS)
+    return {row.context: (row.places, row.followers) for row in stay}, answers
+
+
+def packed_by_bucket(batches: Iterator[pd.DataFrame], kind: int, columns: Callable) -> Iterator[pd.DataFrame]:
+    """Rows with a ``bucket`` as a few packs for each bucket."""
 
-    found = docs.select("row", "text").mapInPandas(occurrences, "row long, gram long")
-    return found.join(tree, "gram").groupBy("row").agg(F.sum("value").alias("score"))
+    def packs(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.DataFrame([{"bucket": bucket, "chunk": 0, "kind": kind} | packed(*columns(rows))
+                             for bucket, rows in pd.concat(parts).groupby("bucket")])
+
+    parts: list[pd.DataFrame] = []
+    for batch in batches:
+        if len(batch):
+            parts.append(batch)
+        if sum(map(len, parts)) > 300_000:
+            yield packs(parts)
+            parts = []
+    if parts:
+        yield packs(parts)
+
+
+def least_frequent(counts: DataFrame, tokens: int) -> int:
+    """The count from which on words are frequent."""
+    found = counts.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    return int(found["n"][found["count"].cumsum() <= FREQUENT_WORDS].min() if found["count"].head(1).le(FREQUENT_WORDS).any() else tokens + 1)
 
 
 def scored(docs: DataFrame, held_out=None) -> DataFrame:
@@ -323,79 +443,137 @@ def scored(docs: DataFrame, held_out=None) -> DataFrame:
     """
     spark = in_small_batches(docs).sparkSession
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    training = docs.where(~held_out).select("text")
-    counts = kept(count_words(training), "words")
+    docs = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
+    folder = work_dir(spark, "suffix-tree")
+    counts = written(count_words(docs.where(~F.col("held_out"))), f"{folder}/words")
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     new = (once + 1) / (tokens + 2)
     unit = 1 / (tokens + 0.5 * (distinct + 1))
-    speller = spark.sparkContext.broadcast(train_speller(counts.select(F.col("word").cast("string").alias("text"))))
-
-    def chance(n: Column) -> Column:
-        """The probability of a word without context: drawn from the counts, or spelled as a new one."""
-        return (1 - new) * (n + 0.5) * unit + new * F.pow(F.lit(10.0), "spelled")
+    speller = spark.sparkContext.broadcast(train_speller(counts.select(F.col("word").cast("string").alias("text")), folder))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The probability of a word without context: drawn from the counts, or spelled as a new one."""
         for batch in batches:
-            yield batch.assign(spelled=speller.value.spelled(batch["word"].tolist()))
-
-    roots = counts.mapInPandas(spell, "word binary, n long, spelled double").select(
-        "word", "n", F.xxhash64("word").alias("gram"), chance(F.col("n")).alias("chance"))
-    roots = kept(roots, "roots")
-    tree = train_contexts(training, roots)
-    # A word is also the shortest context of the next one; the end of a text stands for its beginning.
-    known = kept(roots.join(tree, "gram", "left").select(
-        "word", "n", (F.log10("chance") + F.coalesce("value", F.lit(0.0))).alias("own")), "known-words")
-    often = known.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toArrow()
-    frequent = spark.sparkContext.broadcast(
-        dict(zip(often["word"].to_pylist(), zip(often["n"].to_pylist(), often["own"].to_pylist()))))
-    fields = {"row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "word": pa.binary(), "spelled": pa.float64(),
-              "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
-
-    def rows_of(**columns: pa.Array) -> pa.RecordBatch:
-        size = len(columns["row"])
-        arrays = [columns[name] if name in columns else pa.nulls(size, kind) for name, kind in fields.items()]
-        return pa.RecordBatch.from_arrays(arrays, list(fields))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each occurrence of a word that is not frequent."""
-        values_of = frequent.value
-        for batch in batches:
-            if not len(batch):
-                continue
-            words, starts = [], []
-            for text in batch["text"]:
-                starts.append(len(words))
-                words += words_of(text.as_py())
-                words.append(b"")
-            n, own = np.array([values_of.get(word, (0, 0.0)) for word in words], np.float64).T
-            often = n > 0
-            sums = lambda values: np.add.reduceat(np.where(often, values, 0), starts)
-            # A word with a space is in no text, so the join below finds no count for it.
-            yield rows_of(
-                row=batch["row"], doc_id=batch["doc_id"], held_out=batch["held_out"],
-                word=pa.array([b" %d" % key for key in batch["row"].to_pylist()], pa.binary()),
-                n_tokens=pa.array(np.diff([*starts, len(words)])), n_known=pa.array(sums(1)),
-                base=pa.array(sums(np.log10((n + 0.5) * unit))), score=pa.array(sums(own)))
-            rare = np.flatnonzero(~often)
-            text = np.searchsorted(starts, rare, side="right") - 1
-            others = [words[i] for i in rare]
-            yield rows_of(row=batch["row"].take(pa.array(text)), word=pa.array(others, pa.binary()),
-                          spelled=pa.array(speller.value.spelled(others)))
-
-    # A row number keeps rows with the same id, or none, apart. It is written, as two passes must agree on it.
-    numbered = kept(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), held_out.alias("held_out"), "text"), "numbered")
-    parts = numbered.mapInArrow(
-        score, "row long, doc_id long, held_out boolean, word binary, spelled double, n_tokens long, n_known long, base double, score double")
-    rare, n = F.col("spelled").isNotNull(), F.coalesce("n", F.lit(0))
-    parts = parts.join(known, "word", "left").select(
-        "row", "doc_id", "held_out", "n_tokens", F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(rare, F.log10((n + 0.5) * unit)).otherwise(F.col("base")).alias("base"),
-        F.when(rare, F.coalesce("own", F.log10(chance(F.lit(0))))).otherwise(F.col("score")).alias("score"))
-    return parts.unionByName(context_scores(numbered, tree), allowMissingColumns=True).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row")
+            spelled = 10.0 ** speller.value.spelled(batch["word"].tolist())
+            yield batch.assign(chance=(1 - new) * (batch["n"] + 0.5) * unit + new * spelled)
+
+    roots = written(counts.mapInPandas(spell, "word binary, n long, chance double").withColumn("key", F.xxhash64("word")), f"{folder}/roots")
+    often = roots.where(F.col("n") >= least_frequent(counts, tokens)).toPandas().sort_values(["n", "word"], ascending=False)
+    frequent = spark.sparkContext.broadcast(Frequent(
+        often["word"].map(bytes).tolist(), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64), often["chance"].to_numpy(float), int((often["n"] > SPLIT_PLACES).sum())))
+    chunk = PIECE
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """What each bucket must be told of: words that are not frequent, and grams of contexts in several buckets."""
+        known = frequent.value
+        keys = known.keys()
+        for batch in in_chunks(batches, chunk):
+            found = Places.of(batch["text"].tolist(), keys, known, buckets)
+            rare = np.flatnonzero(~known.has(found.word))
+            own = rare[np.unique(joined(found.bucket[rare], found.word[rare]), return_index=True)[1]]
+            yield pd.DataFrame({"bucket": found.bucket[own], "context": NO_WORD, "gram": 0, "key": found.word[own],
+                                "word": [found.words[i] for i in own], "n": 0})
+            apart = np.flatnonzero(known.is_split(found.context))
+            gram = joined(found.context[apart], found.word[apart])
+            _, first, at = np.unique(joined(found.bucket[apart], gram), return_index=True, return_inverse=True)
+            learned = ~batch["held_out"].to_numpy(bool)[found.text[apart]]
+            own, n = apart[first], np.bincount(at, learned, len(first)).astype(np.int64)
+            key = found.word[own]
+            often = known.has(key)
+            key[often] = known.key[key[often]]
+            yield pd.DataFrame({"bucket": found.bucket[own], "context": found.context[own], "gram": gram[first], "key": key,
+                                "word": None, "n": n})
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def columns(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+            return rows["key"].to_numpy(), rows["n"].to_numpy(), rows["chance"].to_numpy()
+
+        def complete() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                unseen = batch["chance"].isna()
+                if unseen.any():
+                    batch.loc[unseen, "chance"] = next(spell(iter([batch[unseen]])))["chance"]
+                yield batch
+
+        yield from packed_by_bucket(complete(), WORDS, columns)
+
+    asked = docs.select("held_out", "text").mapInPandas(ask, "bucket long, context long, gram long, key long, word binary, n long")
+    split, stay = frequent.value.split > 0, {}
+    if split:
+        asked = written(asked, f"{folder}/asked")
+    answers = asked.where(F.col("context") == NO_WORD).select("bucket", "key", "word").join(
+        roots.select("key", "n", "chance"), "key", "left").withColumn("n", F.coalesce("n", F.lit(0))).mapInPandas(answer, PACKS)
+    if split:
+        stay, grams = split_contexts(asked.where(F.col("context") != NO_WORD), roots, folder)
+        answers = answers.unionAll(grams)
+    answers = written(answers, work_dir(spark, "suffix-tree-answers"))
+    delete_own(spark, folder)  # made above; only the answers are read from here on
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each chunk of texts as a pack of places for each bucket, and one of the texts themselves."""
+        known = frequent.value
+        keys, number = known.keys(), TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(in_chunks(batches, chunk), number):
+            found, held = Places.of(batch["text"].tolist(), keys, known, buckets), batch["held_out"].to_numpy(bool)
+            often = known.has(found.word)
+            n = known.n[found.word[often]]
+            sums = lambda *values: np.bincount(*values, minlength=len(batch))
+            ids = batch["doc_id"].astype("Int64")
+            packs = [{"bucket": -1 - number, "chunk": number, "kind": TEXTS} | packed(
+                ids.fillna(0).to_numpy(np.int64), 2 * ids.isna().to_numpy(np.int64) + held, sums(found.text),
+                sums(found.text[often]), sums(found.text[often], np.log10((n + 0.5) * unit)))]
+            for own in found.in_buckets():
+                packs.append({"bucket": found.bucket[own[0]], "chunk": number, "kind": PLACES} | packed(
+                    2 * found.text[own] + held[found.text[own]], found.word[own], found.context[own], found.before[own]))
+            yield pd.DataFrame(packs)
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        """The scores of a bucket's places, added up for each text, and the counts of its words that are not frequent."""
+        places = rows[rows["kind"] == PLACES]
+        if places.empty:
+            return rows.loc[rows["kind"] == TEXTS, ["chunk", "kind", "size", "data"]]
+        known = frequent.value
+        text, word, context, before = unpacked(places, 4)
+        learned, text = text % 2 == 0, text >> 1
+        rare = np.flatnonzero(~known.has(word))
+        n, chances = looked_up(word[rare], unpacked(rows[rows["kind"] == WORDS], 3))
+        chance = np.empty(len(word))
+        chance[rare] = chances.view(float)
+        often = known.has(word)
+        chance[often] = known.chance[word[often]]
+        gram, apart = joined(context, word), known.is_split(context)
+        whole = np.flatnonzero(~apart)
+        chance[whole] = with_context(context[whole], gram[whole], chance[whole], learned[whole])
+        if apart.any():
+            all_places, followers = np.array([stay.get(i, (0, 1)) for i in range(known.split)], float).T
+            seen = looked_up(gram[apart], unpacked(rows[rows["kind"] == GRAMS], 2))[0]
+            all_places, followers = all_places[context[apart]], followers[context[apart]]
+            chance[apart] = (seen * (all_places > 0) + followers * chance[apart]) / (all_places + followers)
+        longer = np.flatnonzero(before != NO_WORD)
+        pair = joined(before[longer], context[longer])
+        chance[longer] = with_context(pair, joined(pair, gram[longer]), chance[longer], learned[longer])
+        score, found, end = np.log10(chance), [], np.cumsum(places["size"].to_numpy())
+        for number, first, last in zip(places["chunk"].tolist(), end - places["size"].to_numpy(), end):
+            texts, at = np.unique(text[first:last], return_inverse=True)
+            found.append({"chunk": number, "kind": SCORES} | packed(texts, np.rint(np.bincount(at, score[first:last]) / UNIT).astype(np.int64)))
+            own = slice(*np.searchsorted(rare, [first, last]))
+            found.append({"chunk": number, "kind": WORDS} | packed(text[rare[own]], n[own]))
+        return pd.DataFrame(found)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        part = lambda kind, columns: unpacked(rows[rows["kind"] == kind], columns)
+        ids, flags, n_tokens, n_known, base = part(TEXTS, 5)
+        (rare, n), (text, score) = part(WORDS, 2), part(SCORES, 2)
+        sums = lambda *values: np.bincount(*values, minlength=len(ids))
+        return pd.DataFrame({
+            "doc_id": pd.Series(ids, dtype="Int64").mask(flags >= 2), "held_out": flags % 2 == 1, "n_tokens": n_tokens,
+            "n_known": n_known + sums(rare[n > 0]), "train_tokens": int(tokens),
+            "base_score": base.view(float) + sums(rare, np.log10((n + 0.5) * unit)), "score": sums(text, score) * UNIT})
+
+    return docs.mapInPandas(deal, PACKS).unionAll(answers).groupBy("bucket").applyInPandas(
+        judge, "chunk long, kind int, size int, data binary").groupBy("chunk").applyInPandas(
+        add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

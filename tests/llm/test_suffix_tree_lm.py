@@ -3,11 +3,13 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from feedlake.llm import suffix_tree_lm as lm
+from feedlake.session import shared_dir
 
 
 def plain_tree(texts):
@@ -104,6 +106,37 @@ def test_scores_match_a_plain_tree(spark, texts, monkeypatch):
     assert lm.scored(docs.limit(0)).count() == 0
 
 
+def files_of(spark):
+    """Bytes in the session's own and shared folders."""
+    own = [d.getPath() for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shared = urlparse(shared_dir(spark)).path
+    return sum(os.path.getsize(os.path.join(at, f)) for top in [*own, shared] for at, _, names in os.walk(top) for f in names)
+
+
+def test_scores_do_not_depend_on_how_places_are_dealt_out(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = lambda: {r.doc_id: r for r in lm.scored(docs, lm.F.col("doc_id") % 4 == 1).collect()}
+    together = scores()
+    monkeypatch.setattr(lm, "PIECE", 5_000)
+    monkeypatch.setattr(lm, "SPLIT_PLACES", 30)
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 60)
+    apart = scores()
+    assert together.keys() == apart.keys()
+    for i, row in together.items():
+        assert row[:5] == apart[i][:5]
+        assert math.isclose(row.base_score, apart[i].base_score, rel_tol=1e-12)
+        assert math.isclose(row.score, apart[i].score, rel_tol=1e-6)
+
+
+def test_intermediate_data_stay_small(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.7))}" for _ in range(2_000)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = files_of(spark)
+    assert len(lm.scored(docs).collect()) == len(texts)
+    assert files_of(spark) - before < sum(map(len, texts))
+
+
 def test_tree_beats_word_counts_on_held_out_documents(spark):
     rows = lm.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out").collect()
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
